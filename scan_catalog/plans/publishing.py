@@ -422,3 +422,23 @@ __all__ = [
     "surveys_without_images",
     "truncated_documents",
 ]
+
+
+def survey_shapes_web_mercator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All survey features with all fields, geometry in web-map coordinates (EPSG:3857)."""
+    from scan_catalog.operators.layers import query_layer
+
+    return query_layer(Tables(spark, tables_dir).survey_polygons, where="1=1", out_fields="*", out_srid=3857)
+
+
+_MERC_POINT = (
+    "{'x': 6378137.0 * radians(p.x), "
+    "'y': 6378137.0 * ln(tan(pi() / 4 + radians(greatest(least(p.y, 85.051129), -85.051129)) / 2))}"
+)
+
+SURVEY_SHAPES_WEB_MERCATOR_SQL = f"""
+SELECT object_id, survey_id,
+       list_transform(shape, lambda r: list_transform(r, lambda p: {_MERC_POINT})) AS shape,
+       client, survey_date, survey_year, firm, surveyor_key, book_page, document_name
+FROM survey_polygons
+"""
