@@ -1,6 +1,7 @@
 """Column-to-Column building blocks; all are built-in Spark expressions."""
 
 from scan_catalog.functions.checks import cast_oid, format_error
+from scan_catalog.functions.fields import calculate_field
 from scan_catalog.functions.geometry import lonlat_to_web_mercator, to_web_mercator
 from scan_catalog.functions.paths import (
     REPOINT_EXTENSIONS,
@@ -23,6 +24,7 @@ __all__ = [
     "REPOINT_EXTENSIONS",
     "SCAN_EXTENSIONS",
     "archive_folder",
+    "calculate_field",
     "cast_oid",
     "encoded_url",
     "extension",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scan_catalog.defaults import BASE_URL, SHARE_ROOT
 from scan_catalog.functions import (
+    calculate_field,
     cast_oid,
     encoded_url,
     extension,
@@ -117,3 +118,28 @@ def test_web_mercator_example_and_nulls(spark):
     assert rows[1]["s"] is None
     with pytest.raises(ValueError):
         to_web_mercator("shape", source_srid=2913)
+
+
+def test_calculate_field_expression_and_python_rule_agree(spark):
+    names = ["a.jpg", "B.TIF", "c.tiff", "d.jpeg", "e.tif.bak", "f.Tif", "", None, "g.pdf"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(names)], "id int, name string")
+
+    def python_rule(value):
+        if value is None:
+            return None
+        for ending in (".jpg", ".tif", ".tiff"):
+            if value.lower().endswith(ending):
+                return value[: -len(ending)] + ".pdf"
+        return value
+
+    by_expression = calculate_field(df, "name", rewrite_extension)
+    by_python = calculate_field(df, "name", python_rule, python=True)
+    assert by_expression.columns == ["id", "name"]
+    assert sorted(by_expression.collect()) == sorted(by_python.collect())
+    assert dict(by_expression.collect())[1] == "B.pdf"
+
+
+def test_calculate_field_rejects_a_plain_function_without_the_flag(spark):
+    df = spark.createDataFrame([("x",)], "name string")
+    with pytest.raises(TypeError):
+        calculate_field(df, "name", lambda v: 1)
