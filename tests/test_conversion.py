@@ -119,3 +119,77 @@ def test_fallback_stops_at_first_success_and_appends_to_the_log(spark, tmp_dir):
     assert (out["T1/c.pdf"]["status"], out["T1/c.pdf"]["converter"]) == ("ok", "copy")
     appended = spark.read.parquet(log_path).collect()
     assert len(appended) == 3 and {r["run_id"] for r in appended} == {2}
+
+
+def _is_scan(content) -> bool:
+    return content is not None and (content[:3] == b"\xff\xd8\xff" or content[:4] in (b"II*\x00", b"MM\x00*"))
+
+
+def _conversion_work(small_dir):
+    from scan_catalog.plans.archive import _FILES_SQL
+    from tests.conftest import duck
+
+    con = duck(small_dir)
+    rows = con.execute(
+        f"WITH {_FILES_SQL} SELECT p.rel_path, p.output_path, a.content FROM planned p "
+        "JOIN archive_files a USING (rel_path) WHERE p.route = 'convert' AND p.role = 'winner'"
+    ).fetchall()
+    return {r[0]: (r[1], r[2]) for r in rows}
+
+
+def test_convert_to_pdf_writes_every_scan_once_and_embeds_it_unchanged(spark, small_dir, tmp_dir):
+    mirror = os.path.join(tmp_dir, "mirror")
+    result = C.convert_to_pdf(spark, small_dir, mirror).collect()
+    work = _conversion_work(small_dir)
+    assert sorted(r["rel_path"] for r in result) == sorted(work)
+    for r in result:
+        output_path, content = work[r["rel_path"]]
+        assert r["output_path"] == output_path
+        target = os.path.join(mirror, output_path)
+        if _is_scan(content):
+            assert r["status"] == "ok" and r["converter"] == "embed", r
+            pdf = open(target, "rb").read()
+            assert len(pdf) == r["n_bytes"] and pdf.startswith(b"%PDF-") and _xref_is_consistent(pdf)
+            assert bytes(content) in pdf
+        else:
+            assert r["status"] == "failed" and r["error"], r
+            assert not os.path.exists(target)
+
+
+def _info_entries(pdf: bytes) -> dict[str, str]:
+    ref = int(re.search(rb"/Info (\d+) 0 R", pdf).group(1))
+    body = re.search(rb"\n%d 0 obj\n<< (.*?) >>\nendobj" % ref, pdf, re.S).group(1)
+    return {
+        key.decode(): bytes.fromhex(value.decode()).decode("utf-16-be")
+        for key, value in re.findall(rb"/(\w+) <FEFF([0-9A-F]*)>", body)
+    }
+
+
+def test_stamp_metadata_round_trips_through_the_pdf_files(spark, small_dir, tmp_dir):
+    from tests.conftest import duck
+
+    mirror = os.path.join(tmp_dir, "mirror")
+    result = C.stamp_metadata(spark, small_dir, mirror).collect()
+    work = _conversion_work(small_dir)
+    assert sorted(r["rel_path"] for r in result) == sorted(work)
+    # Brute force: the document of a scan is the smallest name among catalog rows of the same path key.
+    names = dict(
+        duck(small_dir)
+        .execute(
+            "SELECT lower(rtrim(image)), min(document_name) FROM image_catalog "
+            "WHERE image IS NOT NULL AND document_name IS NOT NULL GROUP BY 1"
+        )
+        .fetchall()
+    )
+    stamped = 0
+    for r in result:
+        key = ("\\\\files.example\\Scanned Surveys\\" + r["rel_path"].replace("/", "\\")).rstrip(" ").lower()
+        assert r["document_name"] == names.get(key)
+        if r["status"] != "ok":
+            continue
+        entries = _info_entries(open(os.path.join(mirror, r["output_path"]), "rb").read()) if r["metadata"] else {}
+        assert entries == dict(r["metadata"] or {})
+        if r["document_name"] is not None:
+            assert entries["Title"] == r["document_name"]
+            stamped += 1
+    assert stamped > 0
