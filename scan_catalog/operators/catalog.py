@@ -244,3 +244,68 @@ def link_by_name(catalog: DataFrame, surveys: DataFrame, pattern: str = DOCUMENT
         F.when(filled, F.col("__cand")).otherwise(F.col("document_name")).alias("document_name"),
         filled.alias("filled"),
     )
+
+
+def walk_summary(listing: DataFrame) -> DataFrame:
+    """Per walk of the share: its size, and the path keys it added or lost against the walk before it.
+
+    ``load_date, n_rows, n_paths, n_bytes, previous_load_date, n_added, n_lost``.
+    ``n_paths`` counts distinct non-NULL path keys; ``n_added`` counts keys of
+    the walk missing from the previous one and ``n_lost`` the reverse; both are
+    NULL for the first walk. A walk that stopped early shows as a large
+    ``n_lost`` before its rows are merged.
+
+    Plan: the sorted list of walk dates is a scalar subquery (one value per
+    walk, combined map-side). Each path key gathers the set of walks it
+    appears in, which is bounded by the number of walks, and checks the
+    neighbouring walks against it; the per-walk counts are then summed. No
+    step partitions by load date, which has only a few values.
+    """
+    walks = listing.select(F.array_sort(F.collect_set("load_date"))).scalar()
+    per_key = (
+        listing.where(F.col("full_name").isNotNull())
+        .groupBy(text_key("full_name").alias("__key"))
+        .agg(F.collect_set("load_date").alias("__dates"))
+    )
+    position = F.array_position(walks, F.col("load_date")).cast("int")
+    previous = F.get(walks, position - 2)
+    following = F.get(walks, position)
+    marks = per_key.select("__dates", F.explode("__dates").alias("load_date")).select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("load_date").alias("walk"),
+                    F.lit(1).alias("path"),
+                    (previous.isNotNull() & ~F.array_contains("__dates", previous)).cast("int").alias("added"),
+                    F.lit(0).alias("lost"),
+                ),
+                F.struct(
+                    following.alias("walk"),
+                    F.lit(0).alias("path"),
+                    F.lit(0).alias("added"),
+                    (~F.array_contains("__dates", following)).cast("int").alias("lost"),
+                ),
+            )
+        ).alias("m")
+    )
+    changes = (
+        marks.where(F.col("m.walk").isNotNull())
+        .groupBy(F.col("m.walk").alias("load_date"))
+        .agg(F.sum("m.path").alias("__paths"), F.sum("m.added").alias("__added"), F.sum("m.lost").alias("__lost"))
+    )
+    totals = listing.groupBy("load_date").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("length").alias("n_bytes"))
+    previous_walk = F.get(walks, F.array_position(walks, F.col("load_date")).cast("int") - 2)
+    has_previous = F.col("previous_load_date").isNotNull()
+    return (
+        totals.join(changes, "load_date", "left")
+        .withColumn("previous_load_date", previous_walk)
+        .select(
+            "load_date",
+            "n_rows",
+            F.coalesce("__paths", F.lit(0)).cast("long").alias("n_paths"),
+            "n_bytes",
+            "previous_load_date",
+            F.when(has_previous, F.coalesce("__added", F.lit(0))).cast("long").alias("n_added"),
+            F.when(has_previous, F.coalesce("__lost", F.lit(0))).cast("long").alias("n_lost"),
+        )
+    )

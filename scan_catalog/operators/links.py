@@ -235,3 +235,28 @@ def copy_counts(catalog: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_images"), F.count_if(is_copy).alias("n_copies"))
         .withColumn("n_originals", F.col("n_images") - F.col("n_copies"))
     )
+
+
+def shared_documents(surveys: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Survey polygons whose document is carried by more than one polygon.
+
+    ``document_key, n_surveys, n_images, object_id, survey_id, document_name``:
+    one row per such polygon, with how many polygons share the document and
+    how many named catalog images all of them publish. Counts come from
+    partial aggregation, so no document's polygons are gathered into one task.
+    """
+    keyed = surveys.where(F.col("document_name").isNotNull()).withColumn("document_key", text_key("document_name"))
+    shared = keyed.groupBy("document_key").agg(F.count(F.lit(1)).alias("n_surveys")).where(F.col("n_surveys") > 1)
+    images = named_images(catalog).groupBy("document_key").agg(F.count(F.lit(1)).alias("n_images"))
+    return (
+        keyed.join(shared, "document_key")
+        .join(images, "document_key", "left")
+        .select(
+            "document_key",
+            "n_surveys",
+            F.coalesce("n_images", F.lit(0)).alias("n_images"),
+            "object_id",
+            "survey_id",
+            "document_name",
+        )
+    )

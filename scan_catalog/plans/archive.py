@@ -166,3 +166,22 @@ MISSING_SOURCES_SQL = """
 SELECT rel_path, count(*) AS n_log_rows, max(logged_at) AS last_logged_at FROM conversion_log l
 WHERE NOT EXISTS (SELECT 1 FROM archive_files a WHERE a.rel_path = l.rel_path) GROUP BY rel_path
 """
+
+
+def conversion_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per conversion run, action and status: files, archive bytes and pace, to size conversion clusters."""
+    t = Tables(spark, tables_dir)
+    return G.conversion_throughput(t.conversion_log, t.archive_files)
+
+
+CONVERSION_THROUGHPUT_SQL = """
+WITH handled AS (SELECT DISTINCT run_id, action, status, rel_path FROM conversion_log),
+per_group AS (SELECT h.run_id, h.action, h.status, count(*) AS n_files, coalesce(sum(a.size), 0) AS n_bytes,
+                     count(*) FILTER (WHERE a.size IS NULL) AS n_unlisted
+              FROM handled h LEFT JOIN archive_files a USING (rel_path) GROUP BY 1, 2, 3),
+spans AS (SELECT run_id, min(logged_at) AS started_at, max(logged_at) AS finished_at FROM conversion_log GROUP BY run_id),
+timed AS (SELECT p.*, s.started_at, s.finished_at,
+                 (epoch_us(s.finished_at) - epoch_us(s.started_at)) / 1000000.0 AS seconds
+          FROM per_group p JOIN spans s USING (run_id))
+SELECT *, CASE WHEN seconds > 0 THEN n_files / seconds END AS files_per_second FROM timed
+"""

@@ -289,3 +289,28 @@ FROM survey_polygons s LEFT JOIN wide w ON {key('s.document_name')} = w.document
 
 
 REFRESH_AND_PUBLISH_SQL = _refresh_sql()
+
+
+def walk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per walk of the share: rows, paths and bytes listed, and paths added or lost since the walk before."""
+    return C.walk_summary(Tables(spark, tables_dir).file_listing)
+
+
+WALK_SUMMARY_SQL = f"""
+WITH keyed AS (SELECT load_date, {key('full_name')} AS k, length FROM file_listing),
+totals AS (SELECT load_date, count(*) AS n_rows, count(DISTINCT k) AS n_paths, sum(length) AS n_bytes
+           FROM keyed GROUP BY load_date),
+walks AS (SELECT load_date, lag(load_date) OVER (ORDER BY load_date) AS previous_load_date FROM totals),
+pairs AS (SELECT DISTINCT load_date, k FROM keyed WHERE k IS NOT NULL),
+added AS (SELECT w.load_date, count(*) AS n FROM walks w JOIN pairs c ON c.load_date = w.load_date
+          WHERE w.previous_load_date IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM pairs p WHERE p.load_date = w.previous_load_date AND p.k = c.k)
+          GROUP BY w.load_date),
+lost AS (SELECT w.load_date, count(*) AS n FROM walks w JOIN pairs p ON p.load_date = w.previous_load_date
+         WHERE NOT EXISTS (SELECT 1 FROM pairs c WHERE c.load_date = w.load_date AND c.k = p.k)
+         GROUP BY w.load_date)
+SELECT t.load_date, t.n_rows, t.n_paths, t.n_bytes, w.previous_load_date,
+       CASE WHEN w.previous_load_date IS NOT NULL THEN coalesce(a.n, 0) END AS n_added,
+       CASE WHEN w.previous_load_date IS NOT NULL THEN coalesce(l.n, 0) END AS n_lost
+FROM totals t JOIN walks w USING (load_date) LEFT JOIN added a USING (load_date) LEFT JOIN lost l USING (load_date)
+"""

@@ -442,3 +442,19 @@ SELECT object_id, survey_id,
        client, survey_date, survey_year, firm, surveyor_key, book_page, document_name
 FROM survey_polygons
 """
+
+
+def shared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey polygons that share their document with other polygons, which all publish the same links."""
+    t = Tables(spark, tables_dir)
+    return L.shared_documents(t.survey_polygons, t.image_catalog)
+
+
+SHARED_DOCUMENTS_SQL = f"""
+WITH keyed AS (SELECT *, {key('document_name')} AS document_key FROM survey_polygons WHERE document_name IS NOT NULL),
+shared AS (SELECT document_key, count(*) AS n_surveys FROM keyed GROUP BY 1 HAVING count(*) > 1),
+images AS (SELECT {key('document_name')} AS document_key, count(*) AS n_images
+           FROM image_catalog WHERE document_name IS NOT NULL GROUP BY 1)
+SELECT k.document_key, s.n_surveys, coalesce(i.n_images, 0) AS n_images, k.object_id, k.survey_id, k.document_name
+FROM keyed k JOIN shared s USING (document_key) LEFT JOIN images i USING (document_key)
+"""

@@ -148,3 +148,33 @@ def test_link_by_name_fills_only_missing_names(spark):
         ],
         key=repr,
     )
+
+
+def test_walk_summary_matches_brute_force_over_four_walks(spark):
+    walks = [LOAD + i * DAY for i in range(4)]
+    base = [f"\\\\s\\d\\f{i}.tif" for i in range(12)]
+    listed = {
+        walks[0]: base[:8],
+        walks[1]: base[2:10] + [base[3].upper(), base[4] + "  "],
+        walks[2]: [],
+        walks[3]: base[5:12] + [None],
+    }
+    rows = []
+    for when, paths in listed.items():
+        for n, p in enumerate(paths):
+            rows.append((p, None, None, when, n))
+    rows += [(base[6], None, None, walks[3], 7)] * 2  # exact repeats
+    rows.append((None, None, None, walks[2], 5))  # a walk that lists only a nameless row
+    df = spark.createDataFrame(rows, LISTING)
+
+    def keys(when):
+        return {p.rstrip(" ").lower() for p, _, _, w, _ in rows if w == when and p is not None}
+
+    expected = []
+    for i, when in enumerate(walks):
+        mine = [r for r in rows if r[3] == when]
+        prev = walks[i - 1] if i else None
+        added = len(keys(when) - keys(prev)) if prev else None
+        lost = len(keys(prev) - keys(when)) if prev else None
+        expected.append((when, len(mine), len(keys(when)), sum(r[4] for r in mine), prev, added, lost))
+    assert sorted(tuple(r) for r in C.walk_summary(df).collect()) == sorted(expected)
