@@ -66,9 +66,11 @@ def write_file_tree(df: DataFrame, root: str, path_col: str = "rel_path", conten
         filesystem, base = resolve(root)
         for batch in batches:
             paths = batch.column(path_col).to_pylist()
-            contents = batch.column(content_col).to_pylist()
+            contents = batch.column(content_col)
             out = {"rel_path": [], "n_bytes": [], "status": [], "error": []}
-            for rel, data in zip(paths, contents):
+            for i, rel in enumerate(paths):
+                # One file's bytes at a time become a Python object; the batch stays in Arrow memory.
+                data = contents[i].as_py()
                 out["rel_path"].append(rel)
                 if data is None or rel is None:
                     out["n_bytes"].append(None)
