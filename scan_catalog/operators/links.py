@@ -210,10 +210,25 @@ def split_copies(links: Column, prefix_len: int) -> tuple[Column, Column]:
     return originals, copies
 
 
-def linked_surveys(surveys: DataFrame, lists: DataFrame, n: int = 10) -> DataFrame:
-    """Surveys joined to their exact-name link list; surveys without links are dropped."""
-    slots = [F.get(F.col("links"), i).alias(f"link{i + 1}") for i in range(n)]
-    wide = lists.where(F.col("n_links") > 0).select("document_name", *slots)
+def first_links(surveys: DataFrame, catalog: DataFrame, n: int = 10, prefix: str = "link") -> DataFrame:
+    """Per exact document name carried by a survey: its first ``n`` distinct non-NULL images as ``{prefix}1..n``.
+
+    These are the first ``n`` elements of the ``collect_links`` list, found
+    without building whole lists: repeats collapse map-side, the
+    ``row_number() <= n`` filter keeps at most ``n`` rows per name in each map
+    task before the shuffle, and only then are names matched to surveys, so a
+    document holding a large share of the catalog never lands on one task.
+    """
+    pairs = catalog.where(F.col("document_name").isNotNull() & F.col("image").isNotNull()).select("document_name", "image").distinct()
+    w = Window.partitionBy("document_name").orderBy(*publishing_order("image"))
+    ranked = pairs.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
+    names = surveys.where(F.col("document_name").isNotNull()).select("document_name").distinct()
+    return widen_links(ranked.join(names, "document_name", "left_semi"), F.col("image"), n, key="document_name", prefix=prefix)
+
+
+def linked_surveys(surveys: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
+    """Surveys joined to the first ``n`` links of their exact-name document; surveys without links are dropped."""
+    wide = first_links(surveys, catalog, n, prefix="link")
     return surveys.select("object_id", "survey_id", "document_name").join(wide, "document_name", "inner").select(
         "object_id", "survey_id", "document_name", *[f"link{i}" for i in range(1, n + 1)]
     )

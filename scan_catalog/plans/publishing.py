@@ -168,7 +168,7 @@ DOCUMENT_LINK_LISTS_SQL = f"WITH {_LISTS_SQL} SELECT document_name, links, CAST(
 def linked_surveys(spark: SparkSession, tables_dir: str, n: int = _N) -> DataFrame:
     """Surveys joined to their exact-name link lists; surveys without links are dropped."""
     t = Tables(spark, tables_dir)
-    return L.linked_surveys(t.survey_polygons, L.collect_links(t.survey_polygons, t.image_catalog), n)
+    return L.linked_surveys(t.survey_polygons, t.image_catalog, n)
 
 
 LINKED_SURVEYS_SQL = f"""

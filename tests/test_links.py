@@ -62,7 +62,7 @@ def test_linked_surveys_drop_unlinked(spark):
     surveys = _surveys(spark, [(1, "CS 1"), (2, "CS 2"), (3, "CS 3")])
     lists = {r["document_name"]: (r["links"], r["n_links"]) for r in L.collect_links(surveys, catalog).collect()}
     assert lists == {"CS 1": (["a.tif", "b.tif"], 2), "CS 2": ([], 0)}
-    linked = L.linked_surveys(surveys, L.collect_links(surveys, catalog)).collect()
+    linked = L.linked_surveys(surveys, catalog).collect()
     assert [(r["object_id"], r["link1"], r["link2"], r["link3"]) for r in linked] == [(1, "a.tif", "b.tif", None)]
 
 
@@ -118,3 +118,16 @@ def test_flagship_plan_limits_before_shuffle_and_stays_in_the_jvm(spark):
     for python_stage in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "FlatMapGroupsInPandas"):
         assert python_stage not in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_linked_surveys_keep_the_first_ten_of_a_hot_document_and_limit_before_shuffle(spark):
+    rows = [(f"P{i:03d}.tif", "CS 1") for i in range(60, 0, -1)] + [("p005.tif", "CS 1")] * 20 + [("x.tif", "cs 1")]
+    catalog = _catalog(spark, rows)
+    surveys = _surveys(spark, [(1, "CS 1"), (2, "CS 1")])
+    linked = L.linked_surveys(surveys, catalog)
+    expected = sorted({p for p, d in rows if d == "CS 1"}, key=lambda p: (p.rstrip(" ").lower(), p))[:10]
+    got = sorted(linked.collect(), key=lambda r: r["object_id"])
+    assert [r["object_id"] for r in got] == [1, 2]
+    assert all([r[f"link{i}"] for i in range(1, 11)] == expected for r in got)
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
