@@ -100,6 +100,21 @@ def extension_histogram(files: DataFrame) -> DataFrame:
     return ignored.groupBy(F.lower("extension").alias("extension")).agg(F.count(F.lit(1)).alias("n_files"))
 
 
+def count_files(files: DataFrame, extensions=SCAN_EXTENSIONS) -> DataFrame:
+    """The whole listing as one row: ``n_files, n_matched, n_ignored, total_bytes``.
+
+    A global aggregate: each task counts its part and only those partial
+    counts are combined.
+    """
+    classified = classify_files(files, extensions=extensions)
+    return classified.agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count_if(F.col("matched")).alias("n_matched"),
+        F.count_if(~F.col("matched")).alias("n_ignored"),
+        F.sum("size").alias("total_bytes"),
+    )
+
+
 def folder_file_counts(files: DataFrame) -> DataFrame:
     """Per folder (not counting subfolders): files, scans and bytes."""
     classified = classify_files(files)

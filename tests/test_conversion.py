@@ -193,3 +193,15 @@ def test_stamp_metadata_round_trips_through_the_pdf_files(spark, small_dir, tmp_
             assert entries["Title"] == r["document_name"]
             stamped += 1
     assert stamped > 0
+
+
+def test_count_files_agrees_with_python_splitext(spark, small_dir):
+    from scan_catalog.operators import archive as A
+    from scan_catalog.sources.tables import read_table
+
+    files = read_table(spark, small_dir, "archive_files")
+    rows = files.select("rel_path", "size").collect()
+    scans = {".tif", ".tiff", ".jpg", ".jpeg", ".pdf"}
+    matched = sum(os.path.splitext(r["rel_path"].rsplit("/", 1)[-1])[1].lower() in scans for r in rows)
+    got = A.count_files(files).collect()[0]
+    assert tuple(got) == (len(rows), matched, len(rows) - matched, sum(r["size"] for r in rows))
