@@ -166,30 +166,39 @@ def vanished_rows(catalog: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def sync_report(catalog: DataFrame, staging: DataFrame) -> DataFrame:
-    """One row summarising a sync: staged, inserted, updated, unchanged, missing and resulting rows."""
+    """One row summarising a sync: staged, inserted, updated, unchanged, missing and resulting rows.
+
+    One full outer join of the catalog rows that have a path with the staged
+    keys classifies every row, so the catalog is shuffled once. Rows without a
+    path on either side can match nothing; they stay out of the join (where
+    they would all share one partition) and are counted by scalar subqueries.
+    """
     staged = staging_by_key(staging).select(F.col("__key"), F.col("last_write_time").alias("__s_time"), F.lit(True).alias("__staged"))
-    c = catalog.select("image", "date_modified").withColumn("__key", text_key("image"))
-    per_row = c.join(staged, "__key", "left")
-    matched = F.col("__staged").isNotNull()
-    catalog_stats = per_row.agg(
-        F.count(F.lit(1)).alias("n_catalog"),
-        F.count_if(matched & _changes(F.col("date_modified"), F.col("__s_time"))).alias("n_updated"),
-        F.count_if(matched & ~_changes(F.col("date_modified"), F.col("__s_time"))).alias("n_unchanged"),
-        F.count_if(F.col("image").isNotNull() & ~matched).alias("n_missing"),
+    named = catalog.where(F.col("image").isNotNull()).select(
+        "date_modified", text_key("image").alias("__key"), F.lit(True).alias("__in_catalog")
+    )
+    both = named.join(staged, "__key", "full_outer")
+    in_catalog = F.col("__in_catalog").isNotNull()
+    is_staged = F.col("__staged").isNotNull()
+    changes = _changes(F.col("date_modified"), F.col("__s_time"))
+    stats = both.agg(
+        F.count_if(in_catalog).alias("__named"),
+        F.count_if(in_catalog & is_staged & changes).alias("n_updated"),
+        F.count_if(in_catalog & is_staged & ~changes).alias("n_unchanged"),
+        F.count_if(in_catalog & ~is_staged).alias("n_missing"),
+        F.count_if(~in_catalog & is_staged).alias("__new_keys"),
     )
-    catalog_keys = catalog.where(F.col("image").isNotNull()).select(text_key("image").alias("__key")).distinct()
-    keyed_staging = staging.withColumn("__key", text_key("full_name"))
-    inserted = keyed_staging.join(catalog_keys, "__key", "left_anti")
     n_staged = staging.select(F.count(F.lit(1))).scalar()
-    n_inserted = inserted.select(F.count(F.lit(1))).scalar()
-    # One-row aggregates side by side: the staging counts enter as scalar subqueries.
-    return catalog_stats.select(
+    n_pathless_staged = staging.select(F.count_if(F.col("full_name").isNull())).scalar()
+    n_pathless_catalog = catalog.select(F.count_if(F.col("image").isNull())).scalar()
+    n_inserted = F.col("__new_keys") + n_pathless_staged
+    return stats.select(
         n_staged.alias("n_staged"),
         n_inserted.alias("n_inserted"),
         "n_updated",
         "n_unchanged",
         "n_missing",
-        (F.col("n_catalog") + n_inserted).alias("n_after"),
+        (F.col("__named") + n_pathless_catalog + n_inserted).alias("n_after"),
     )
 
 

@@ -178,3 +178,25 @@ def test_walk_summary_matches_brute_force_over_four_walks(spark):
         lost = len(keys(prev) - keys(when)) if prev else None
         expected.append((when, len(mine), len(keys(when)), sum(r[4] for r in mine), prev, added, lost))
     assert sorted(tuple(r) for r in C.walk_summary(df).collect()) == sorted(expected)
+
+
+def test_sync_report_counts_rows_without_paths_and_repeats(spark):
+    catalog = _catalog(
+        spark,
+        [
+            ("\\\\s\\a.tif", "a.tif", T0, "CS 1"),  # time changes
+            ("\\\\S\\A.TIF ", "A.TIF", T0, "CS 1"),  # same key, repeat spelling: also changes
+            ("\\\\s\\b.tif", "b.tif", T0, None),  # unchanged
+            ("\\\\s\\c.tif", "c.tif", None, None),  # NULL time blocks the update
+            ("\\\\s\\gone.tif", "gone.tif", T0, None),  # missing from the walk
+            (None, "x.tif", T0, None),  # no path: kept, never matched
+            (None, None, None, None),
+        ],
+    )
+    staging = _staging(
+        spark,
+        [("\\\\s\\a.tif", T0 + DAY), ("\\\\s\\b.tif", T0), ("\\\\s\\c.tif", T0), ("\\\\s\\new.tif", T0), (None, T0)],
+    )
+    row = C.sync_report(catalog, staging).collect()[0].asDict()
+    assert row == {"n_staged": 5, "n_inserted": 2, "n_updated": 2, "n_unchanged": 2, "n_missing": 1, "n_after": 9}
+    assert C.merge_catalog(catalog, staging).count() == row["n_after"]
