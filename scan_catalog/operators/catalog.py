@@ -113,28 +113,42 @@ def merge_catalog(catalog: DataFrame, staging: DataFrame) -> DataFrame:
     Returns the new catalog (``image, file_name, date_modified, document_name``).
     Staging keys must be unique; the query fails otherwise. Running the merge
     again on its own output with the same staging changes nothing.
+
+    Plan: one full outer join of the catalog rows that have a path with the
+    staged keys yields, row by row, either a kept catalog row (time updated or
+    not) or a staged key no catalog row holds (inserted), so the catalog is
+    shuffled once. Rows without a path match nothing; they bypass the join and
+    are appended, so they never gather in one partition.
     """
-    staged = staging_by_key(staging)
-    s = staged.select(F.col("__key").alias("__s_key"), F.col("last_write_time").alias("__s_time"))
-    c = catalog.select(*CATALOG_COLUMNS).withColumn("__c_key", text_key("image"))
-    kept = c.join(s, F.col("__c_key") == F.col("__s_key"), "left").select(
-        "image",
-        "file_name",
-        F.when(_changes(F.col("date_modified"), F.col("__s_time")), F.col("__s_time"))
+    staged = staging_by_key(staging).select(
+        F.col("__key"),
+        F.col("full_name").alias("__s_name"),
+        F.col("file_name").alias("__s_file"),
+        F.col("last_write_time").alias("__s_time"),
+        F.lit(True).alias("__staged"),
+    )
+    named = catalog.where(F.col("image").isNotNull()).select(
+        *CATALOG_COLUMNS, text_key("image").alias("__key"), F.lit(True).alias("__in_catalog")
+    )
+    both = named.join(staged, "__key", "full_outer")
+    in_catalog = F.col("__in_catalog").isNotNull()
+    merged = both.select(
+        F.when(in_catalog, F.col("image")).otherwise(F.col("__s_name")).alias("image"),
+        F.when(in_catalog, F.col("file_name")).otherwise(F.col("__s_file")).alias("file_name"),
+        F.when(~in_catalog, F.col("__s_time"))
+        .when(_changes(F.col("date_modified"), F.col("__s_time")), F.col("__s_time"))
         .otherwise(F.col("date_modified"))
         .alias("date_modified"),
-        "document_name",
+        F.when(in_catalog, F.col("document_name")).alias("document_name"),
     )
-    catalog_keys = catalog.where(F.col("image").isNotNull()).select(text_key("image").alias("__key")).distinct()
-    unmatched = staged.join(catalog_keys, "__key", "left_anti")
-    null_paths = staging.where(F.col("full_name").isNull()).select("full_name", "file_name", "last_write_time")
-    inserted = unmatched.select("full_name", "file_name", "last_write_time").unionByName(null_paths).select(
+    pathless_catalog = catalog.where(F.col("image").isNull()).select(*CATALOG_COLUMNS)
+    pathless_staging = staging.where(F.col("full_name").isNull()).select(
         F.col("full_name").alias("image"),
         "file_name",
         F.col("last_write_time").alias("date_modified"),
         F.lit(None).cast("string").alias("document_name"),
     )
-    return kept.unionByName(inserted)
+    return merged.unionByName(pathless_catalog).unionByName(pathless_staging)
 
 
 def new_files(catalog: DataFrame, staging: DataFrame) -> DataFrame:
