@@ -88,3 +88,21 @@ def test_scan_then_filter_pushes_nothing_through_the_driver(spark, tmp_dir):
     make_tree(tmp_dir)
     listing = S.scan_files(spark, tmp_dir, work_dir=tmp_dir + "-work")
     assert listing.where(F.col("size") == 0).count() == 1
+
+
+def test_scan_files_lists_trees_deeper_and_wider_than_one_round(spark, tmp_dir):
+    expected = {}
+    chain = ""
+    for depth in range(S.FOLDERS_PER_TASK + 40):
+        chain = f"{chain}d/" if chain else "d/"
+        expected[f"{chain}f{depth}"] = depth % 7
+    for i in range(S.FOLDERS_PER_TASK + 40):
+        expected[f"wide/w{i}/_x{i}"] = 1
+        expected[f"wide/w{i}/.y"] = 0
+    for rel, size in expected.items():
+        path = os.path.join(tmp_dir, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(b"x" * size)
+    got = {r["rel_path"]: r["size"] for r in S.scan_files(spark, tmp_dir).collect()}
+    assert got == expected
