@@ -6,6 +6,7 @@ greatest ``load_date``); rows of earlier walks that arrive late are ignored.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from scan_catalog.functions import extension, file_name, folder, rewrite_extensi
 from scan_catalog.operators import catalog as C
 from scan_catalog.operators.links import hyperlinked_surveys as _hyperlinked_surveys
 from scan_catalog.plans._sql import ext, key, name, url
+from scan_catalog.sources.files import scan_files
 from scan_catalog.sources.storage import fresh_dir
 from scan_catalog.sources.tables import SCHEMAS, Tables
 from scan_catalog.sources.versions import VersionedTable, ensure_table, publish_table, truncate_load
@@ -222,6 +224,28 @@ def sync_catalog_job(
     return versions.read(versions.write(merged))
 
 
+def sync_catalog_from_tree(
+    spark: SparkSession,
+    tree_root: str,
+    catalog: DataFrame,
+    store_root: str,
+    share_root: str = SHARE_ROOT,
+    load_date: dt.datetime | None = None,
+) -> DataFrame:
+    """The whole on-demand sync: walk the share, stamp the walk, stage it, merge, write a version.
+
+    ``tree_root`` is the share as this cluster mounts it; each file's catalog
+    path is ``share_root`` plus its relative path with backslashes, as the
+    catalog stores it. The walk is stamped with one load time for the run
+    (``load_date``, default now in UTC). Returns the new catalog version.
+    """
+    stamp = load_date or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    files = scan_files(spark, tree_root).select(
+        F.concat(F.lit(share_root), F.translate("rel_path", "/", "\\")).alias("path"), "modified", "size"
+    )
+    return sync_catalog_job(spark, C.stamp_inventory(files, stamp), catalog, store_root)
+
+
 def sync_catalog(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Bring the image catalog up to date with the latest walk; returns the new catalog version.
 

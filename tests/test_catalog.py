@@ -200,3 +200,34 @@ def test_sync_report_counts_rows_without_paths_and_repeats(spark):
     row = C.sync_report(catalog, staging).collect()[0].asDict()
     assert row == {"n_staged": 5, "n_inserted": 2, "n_updated": 2, "n_unchanged": 2, "n_missing": 1, "n_after": 9}
     assert C.merge_catalog(catalog, staging).count() == row["n_after"]
+
+
+def test_sync_from_a_walked_tree_updates_inserts_and_keeps(spark, tmp_dir):
+    from scan_catalog.plans.catalog import sync_catalog_from_tree
+
+    share = os.path.join(tmp_dir, "share")
+    for rel in ("T1/CS 1.tif", "T1/new.jpg", "_x/CS 2.TIF"):
+        path = os.path.join(share, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(b"scan")
+    os.utime(os.path.join(share, "T1/CS 1.tif"), (1_600_000_000, 1_600_000_000))
+    root = "\\\\srv\\Scans\\"
+    catalog = _catalog(
+        spark,
+        [
+            (root + "t1\\cs 1.TIF ", "cs 1.TIF", T0, "CS 1"),  # same file, other spelling: time refreshed
+            (root + "gone.tif", "gone.tif", T0, "CS 9"),  # vanished: kept
+        ],
+    )
+    store = os.path.join(tmp_dir, "store")
+    result = sync_catalog_from_tree(spark, share, catalog, store, share_root=root, load_date=LOAD)
+    rows = {r["image"]: (r["file_name"], r["date_modified"], r["document_name"]) for r in result.collect()}
+    assert rows == {
+        root + "t1\\cs 1.TIF ": ("cs 1.TIF", dt.datetime(2020, 9, 13, 12, 26, 40), "CS 1"),
+        root + "gone.tif": ("gone.tif", T0, "CS 9"),
+        root + "T1\\new.jpg": ("new.jpg", rows[root + "T1\\new.jpg"][1], None),
+        root + "_x\\CS 2.TIF": ("CS 2.TIF", rows[root + "_x\\CS 2.TIF"][1], None),
+    }
+    staged = spark.read.parquet(os.path.join(store, "staging")).collect()
+    assert len(staged) == 3 and {r["load_date"] for r in staged} == {LOAD}
