@@ -205,3 +205,38 @@ def test_count_files_agrees_with_python_splitext(spark, small_dir):
     matched = sum(os.path.splitext(r["rel_path"].rsplit("/", 1)[-1])[1].lower() in scans for r in rows)
     got = A.count_files(files).collect()[0]
     assert tuple(got) == (len(rows), matched, len(rows) - matched, sum(r["size"] for r in rows))
+
+
+def test_convert_tree_reads_by_path_and_resumes(spark, tmp_dir):
+    source = os.path.join(tmp_dir, "archive")
+    mirror = os.path.join(tmp_dir, "mirror")
+    tree = {
+        "T1/a.tif": TIFF,
+        "T1/a.jpg": JPEG_REAL,  # shares a.pdf with a.tif; the smaller path wins
+        "T1/b.PDF": b"%PDF-1.4 made up\n",
+        "T2/deep/c.jpg": JPEG_REAL,
+        "T2/bad.tif": b"junk",
+        "T2/empty.tiff": b"",
+        "notes.txt": b"n",
+    }
+    for rel, data in tree.items():
+        path = os.path.join(source, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(data)
+    first = {r["rel_path"]: r for r in C.convert_tree(spark, source, mirror).collect()}
+    assert set(first) == set(tree) - {"notes.txt"}
+    assert (first["T1/a.jpg"]["action"], first["T1/a.jpg"]["status"]) == ("convert", "ok")
+    assert (first["T1/a.tif"]["action"], first["T1/a.tif"]["status"]) == ("shadowed", "skipped")
+    assert (first["T1/b.PDF"]["action"], first["T1/b.PDF"]["status"]) == ("copy", "ok")
+    assert first["T2/bad.tif"]["status"] == "failed" and first["T2/empty.tiff"]["status"] == "failed"
+    with open(os.path.join(mirror, "pdf/T1/b.pdf"), "rb") as copied:
+        assert copied.read() == tree["T1/b.PDF"]
+    with open(os.path.join(mirror, "pdf/T2/deep/c.pdf"), "rb") as made:
+        pdf = made.read()
+    assert pdf.startswith(b"%PDF-") and JPEG_REAL in pdf and _xref_is_consistent(pdf)
+    assert not os.path.exists(os.path.join(mirror, "pdf/T2/bad.pdf"))
+
+    again = {r["rel_path"]: (r["action"], r["status"]) for r in C.convert_tree(spark, source, mirror).collect()}
+    assert again["T1/a.jpg"] == ("skip", "skipped") and again["T2/deep/c.jpg"] == ("skip", "skipped")
+    assert again["T2/bad.tif"] == ("convert", "failed")
