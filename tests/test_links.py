@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scan_catalog.operators import links as L
@@ -131,3 +133,45 @@ def test_linked_surveys_keep_the_first_ten_of_a_hot_document_and_limit_before_sh
     assert all([r[f"link{i}"] for i in range(1, 11)] == expected for r in got)
     plan = linked._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+_DOCS = st.sampled_from(["CS 1", "cs 1 ", "CS 2", "CS 3", None])
+_IMAGES = st.one_of(
+    st.none(),
+    st.sampled_from(["a.tif", "A.TIF", "b.jpg", "b.jpg ", "c.pdf", "é.tif", "é.tif", "10.tif", "2.tif"]).map(
+        lambda n: "\\\\share\\Scans\\" + n
+    ),
+)
+
+
+def _expected_links(surveys, catalog, n=3):
+    """Brute force: each survey's document images ordered by key, then raw path (NULL first), first ``n`` as URLs."""
+
+    def key(v):
+        return None if v is None else v.rstrip(" ").lower()
+
+    out = {}
+    for oid, doc in surveys:
+        images = [img for img, d in catalog if d is not None and doc is not None and key(d) == key(doc)]
+        images.sort(key=lambda v: (v is not None, key(v) or "", v or ""))
+        urls = [None if v is None else v.replace(ROOT, BASE) for v in images[:n]]
+        out[oid] = urls + [None] * (n - len(urls))
+    return out
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(_DOCS, min_size=1, max_size=6),
+    st.lists(st.tuples(_IMAGES, _DOCS), max_size=14),
+    st.randoms(use_true_random=False),
+)
+def test_flagship_keeps_every_survey_and_ignores_input_order(spark, survey_docs, catalog_rows, rng):
+    surveys = list(enumerate(survey_docs, start=1))
+    expected = _expected_links(surveys, catalog_rows)
+    shuffled = list(catalog_rows)
+    rng.shuffle(shuffled)
+    for rows, parts in ((catalog_rows, 1), (shuffled, 5)):
+        catalog = _catalog(spark, rows).repartition(parts)
+        result = L.hyperlinked_surveys(_surveys(spark, surveys), catalog, ROOT, BASE, n=3).collect()
+        assert sorted(r["oid"] for r in result) == [oid for oid, _ in surveys]
+        assert {r["oid"]: _links(r, 3) for r in result} == expected
