@@ -240,3 +240,47 @@ def test_convert_tree_reads_by_path_and_resumes(spark, tmp_dir):
     again = {r["rel_path"]: (r["action"], r["status"]) for r in C.convert_tree(spark, source, mirror).collect()}
     assert again["T1/a.jpg"] == ("skip", "skipped") and again["T2/deep/c.jpg"] == ("skip", "skipped")
     assert again["T2/bad.tif"] == ("convert", "failed")
+
+
+def test_copy_and_stamp_jobs_read_a_source_folder(spark, tmp_dir):
+    from scan_catalog.sources.files import scan_files
+
+    source = os.path.join(tmp_dir, "archive")
+    for rel, data in {"T1/x.pdf": b"%PDF-1.4 made up\n", "T1/CS 7 p1.jpg": JPEG_REAL, "T1/gone.tif": TIFF}.items():
+        path = os.path.join(source, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(data)
+    files = scan_files(spark, source)
+    # The file is listed but removed before the job reads it.
+    os.remove(os.path.join(source, "T1/gone.tif"))
+    outputs = spark.createDataFrame([], SCHEMAS["pdf_outputs"])
+    mirror = os.path.join(tmp_dir, "mirror")
+
+    copied = C.copy_pdfs_job(files, outputs, mirror, os.path.join(tmp_dir, "w1"), source_root=source).collect()
+    assert [(r["rel_path"], r["status"]) for r in copied] == [("T1/x.pdf", "ok")]
+    with open(os.path.join(mirror, "pdf/T1/x.pdf"), "rb") as got:
+        assert got.read() == b"%PDF-1.4 made up\n"
+
+    root = "\\\\files.example\\Scanned Surveys\\"
+    catalog = spark.createDataFrame(
+        [(root + "T1\\CS 7 p1.jpg", "CS 7 p1.jpg", None, "CS 7")],
+        "image string, file_name string, date_modified timestamp_ntz, document_name string",
+    )
+    surveys = spark.createDataFrame(
+        [(1, "S-1", None, "Client", None, 1999, "Firm", "K", "B1/P2", "cs 7")],
+        "object_id bigint, survey_id string, shape array<array<struct<x:double,y:double>>>, client string, "
+        "survey_date timestamp_ntz, survey_year int, firm string, surveyor_key string, book_page string, document_name string",
+    )
+    stamped = {
+        r["rel_path"]: r
+        for r in C.stamp_metadata_job(
+            files, outputs, catalog, surveys, mirror, os.path.join(tmp_dir, "w2"), root=root, source_root=source
+        ).collect()
+    }
+    assert stamped["T1/gone.tif"]["status"] == "failed"
+    ok = stamped["T1/CS 7 p1.jpg"]
+    assert ok["status"] == "ok" and dict(ok["metadata"])["Title"] == "CS 7" and dict(ok["metadata"])["Author"] == "Firm"
+    with open(os.path.join(mirror, "pdf/T1/CS 7 p1.pdf"), "rb") as got:
+        pdf = got.read()
+    assert JPEG_REAL in pdf and "CS 7".encode("utf-16-be").hex().upper().encode() in pdf
