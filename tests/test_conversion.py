@@ -284,3 +284,27 @@ def test_copy_and_stamp_jobs_read_a_source_folder(spark, tmp_dir):
     with open(os.path.join(mirror, "pdf/T1/CS 7 p1.pdf"), "rb") as got:
         pdf = got.read()
     assert JPEG_REAL in pdf and "CS 7".encode("utf-16-be").hex().upper().encode() in pdf
+
+
+def test_retry_defaults_to_magick_then_gdal(spark, tmp_dir):
+    import shutil
+
+    if shutil.which("magick") or shutil.which("gdal_translate"):
+        pytest.skip("a real converter is installed; outcomes depend on it")
+    archive, _ = _tables(spark, [("T1/a.tif", TIFF), ("T1/c.pdf", b"%PDF c")], [])
+    log_rows = [
+        (1, None, "T1/a.tif", "pdf/T1/a.pdf", "convert", "failed", "magick", "boom"),
+        (1, None, "T1/c.pdf", "pdf/T1/c.pdf", "copy", "failed", "copy", "io"),
+    ]
+    log = spark.createDataFrame(log_rows, SCHEMAS["conversion_log"])
+    no_outputs = spark.createDataFrame([], SCHEMAS["pdf_outputs"])
+    out = {
+        r["rel_path"]: r
+        for r in C.convert_with_fallback_job(
+            archive, no_outputs, log, os.path.join(tmp_dir, "m"), os.path.join(tmp_dir, "log"), os.path.join(tmp_dir, "w")
+        ).collect()
+    }
+    a = out["T1/a.tif"]
+    assert (a["status"], a["converter"], a["attempts"]) == ("failed", None, 2)
+    assert "magick" in a["error"] and "gdal" in a["error"]
+    assert (out["T1/c.pdf"]["status"], out["T1/c.pdf"]["converter"]) == ("ok", "copy")
