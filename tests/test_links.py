@@ -175,3 +175,14 @@ def test_flagship_keeps_every_survey_and_ignores_input_order(spark, survey_docs,
         result = L.hyperlinked_surveys(_surveys(spark, surveys), catalog, ROOT, BASE, n=3).collect()
         assert sorted(r["oid"] for r in result) == [oid for oid, _ in surveys]
         assert {r["oid"]: _links(r, 3) for r in result} == expected
+
+
+def test_flagship_reads_two_catalog_columns_and_pushes_the_null_filter(spark, small_dir):
+    from scan_catalog.plans.publishing import hyperlinked_surveys
+
+    plan = hyperlinked_surveys(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    catalog_scans = [line for line in plan.split("\n") if "image_catalog.parquet" in line]
+    assert catalog_scans
+    for scan in catalog_scans:
+        assert "ReadSchema: struct<image:string,document_name:string>" in scan
+        assert "PushedFilters: [IsNotNull(document_name)]" in scan
