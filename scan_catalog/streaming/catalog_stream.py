@@ -13,17 +13,24 @@ the stream's checkpoint so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import posixpath
+import uuid
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scan_catalog.defaults import SHARE_ROOT
 from scan_catalog.functions import text_key
-from scan_catalog.operators.catalog import CATALOG_COLUMNS, LISTING_COLUMNS, merge_catalog
+from scan_catalog.operators.catalog import CATALOG_COLUMNS, LISTING_COLUMNS, merge_catalog, stamp_inventory
 from scan_catalog.plans._sql import key
+from scan_catalog.sources.files import scan_files
 from scan_catalog.sources.storage import fresh_dir
 from scan_catalog.sources.tables import SCHEMAS, Tables
+from scan_catalog.sources.tree import resolve
 from scan_catalog.sources.versions import VersionedTable
 from scan_catalog.streaming._runner import batch_version, file_stream, run_until_caught_up
 
@@ -102,6 +109,37 @@ class _NewFilesOutput:
         self.feed.write(fresh.select("path_key", *LISTING_COLUMNS), version)
 
 
+def record_walk(
+    spark: SparkSession,
+    tree_root: str,
+    inbox: str,
+    share_root: str = SHARE_ROOT,
+    load_date: dt.datetime | None = None,
+) -> dt.datetime:
+    """Walk the share and add the walk, stamped with one load time, to ``inbox`` for the streaming sync.
+
+    The walk is written as Parquet into a hidden folder inside ``inbox``
+    (which file streams do not list), then each finished file is renamed
+    into ``inbox`` itself, so a stream never reads a half-written file. Paths
+    are ``share_root`` plus the relative path with backslashes, as the
+    catalog stores them. Returns the load time used.
+    """
+    stamp = load_date or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    files = scan_files(spark, tree_root).select(
+        F.concat(F.lit(share_root), F.translate("rel_path", "/", "\\")).alias("path"), "modified", "size"
+    )
+    token = uuid.uuid4().hex[:12]
+    hidden = os.path.join(inbox, f".walk-{token}")
+    stamp_inventory(files, stamp).write.mode("errorifexists").parquet(hidden)
+    filesystem, base = resolve(hidden)
+    for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=False)):
+        if info.type == pafs.FileType.File and info.base_name.endswith(".parquet") and not info.base_name.startswith(("_", ".")):
+            filesystem.move(info.path, posixpath.join(posixpath.dirname(base), f"walk-{token}-{info.base_name}"))
+    # Only the folder this call made, now holding just Spark's marker files, is removed.
+    filesystem.delete_dir(base)
+    return stamp
+
+
 def sync_stream_job(
     spark: SparkSession,
     listing_stream: DataFrame,

@@ -101,3 +101,52 @@ def test_conversion_counts_survive_replays_and_resume(spark, small_dir, tmp_dir)
     got = VS.stream_conversion_summary_job(spark, file_stream(spark, log_dir, SCHEMAS["conversion_log"], max_files_per_trigger=2), store)
     expected = G.conversion_summary(read_table(spark, small_dir, "conversion_log"))
     assert as_bag(got.collect()) == as_bag(expected.collect())
+
+
+def test_recorded_walks_stream_into_the_catalog(spark, tmp_dir):
+    import datetime as dt
+
+    share = os.path.join(tmp_dir, "share")
+    inbox = os.path.join(tmp_dir, "inbox")
+    os.makedirs(inbox)
+    root = "\\\\srv\\Scans\\"
+
+    def put(rel, stamp):
+        path = os.path.join(share, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(b"scan")
+        os.utime(path, (stamp, stamp))
+
+    put("T1/a.tif", 1_600_000_000)
+    put("T1/b.tif", 1_600_000_000)
+    first = CS.record_walk(spark, share, inbox, root, dt.datetime(2026, 1, 1))
+    put("T1/a.tif", 1_700_000_000)  # rescanned
+    put("T2/c.jpg", 1_700_000_000)  # new
+    os.remove(os.path.join(share, "T1/b.tif"))
+    latest = CS.record_walk(spark, share, inbox, root, dt.datetime(2026, 2, 1))
+    assert first < latest
+    assert not [n for n in os.listdir(inbox) if n.startswith(".walk-")]
+
+    catalog = spark.createDataFrame(
+        [(root + "t1\\A.tif", "A.tif", dt.datetime(2020, 1, 1), "CS 1"), (root + "old.tif", "old.tif", None, None)],
+        "image string, file_name string, date_modified timestamp_ntz, document_name string",
+    )
+    store = os.path.join(tmp_dir, "store")
+    stream = file_stream(spark, inbox, SCHEMAS["file_listing"], "*.parquet", max_files_per_trigger=1)
+    streamed = CS.sync_stream_job(spark, stream, catalog, store)
+    # Brute force: per path key, the rows of the greatest load date that lists the key.
+    rows = spark.read.schema(SCHEMAS["file_listing"]).parquet(inbox).collect()
+    newest = {}
+    for r in rows:
+        k = r["full_name"].rstrip(" ").lower()
+        newest[k] = max(newest.get(k, r["load_date"]), r["load_date"])
+    staged = [tuple(r) for r in rows if r["load_date"] == newest[r["full_name"].rstrip(" ").lower()]]
+    expected = C.merge_catalog(catalog, spark.createDataFrame(staged, SCHEMAS["file_listing"]))
+    assert as_bag(streamed.collect()) == as_bag(expected.collect())
+    got = {r["image"]: r["date_modified"] for r in streamed.collect()}
+    assert got[root + "t1\\A.tif"] == dt.datetime(2023, 11, 14, 22, 13, 20)
+    assert {root + "T2\\c.jpg", root + "T1\\b.tif", root + "old.tif"} <= set(got)
+
+    resumed = CS.sync_stream_job(spark, file_stream(spark, inbox, SCHEMAS["file_listing"], "*.parquet"), catalog, store)
+    assert as_bag(resumed.collect()) == as_bag(streamed.collect())
