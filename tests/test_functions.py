@@ -143,3 +143,19 @@ def test_calculate_field_rejects_a_plain_function_without_the_flag(spark):
     df = spark.createDataFrame([("x",)], "name string")
     with pytest.raises(TypeError):
         calculate_field(df, "name", lambda v: 1)
+
+
+def test_command_line_runs_a_job_and_lists_them(spark, small_dir, tmp_dir, capsys):
+    import duckdb
+
+    from scan_catalog.__main__ import JOBS, main
+    from scan_catalog.plans.archive import EXTENSION_HISTOGRAM_SQL
+    from tests.conftest import duck
+
+    assert main(["list"]) == 0
+    assert "hyperlinked_surveys" in capsys.readouterr().out.split()
+    out = os.path.join(tmp_dir, "hist")
+    assert main(["run", "extension_histogram", small_dir, out]) == 0
+    got = sorted(duckdb.sql(f"SELECT * FROM '{out}/*.parquet'").fetchall())
+    assert got == sorted(duck(small_dir).execute(EXTENSION_HISTOGRAM_SQL).fetchall())
+    assert len(JOBS) >= 58
