@@ -15,6 +15,7 @@ from scan_catalog.functions.paths import (
     normalize_link,
     pdf_output_path,
     rewrite_extension,
+    share_path,
     stem,
 )
 from scan_catalog.functions.text import html_escape, replace_ignoring_case, strip_prefix, text_key
@@ -41,6 +42,7 @@ __all__ = [
     "percent_encode_path",
     "replace_ignoring_case",
     "rewrite_extension",
+    "share_path",
     "stem",
     "strip_prefix",
     "text_key",

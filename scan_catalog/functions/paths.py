@@ -100,3 +100,8 @@ def normalize_link(col: Column | str) -> Column:
 def is_copy_name(name: Column | str) -> Column:
     """True when a file name without extension ends with ``copy``, ignoring case."""
     return F.lower(stem(name)).endswith("copy")
+
+
+def share_path(rel_path: Column | str, share_root: str) -> Column:
+    """The share path of a ``/``-separated relative path: ``share_root`` plus the path with backslashes."""
+    return F.concat(F.lit(share_root), F.translate(as_col(rel_path), "/", "\\"))

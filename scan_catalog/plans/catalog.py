@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scan_catalog.defaults import BASE_URL, DOCUMENT_NAME_PATTERN, LINKS_PER_SURVEY, SHARE_ROOT
-from scan_catalog.functions import extension, file_name, folder, rewrite_extension, stem
+from scan_catalog.functions import extension, file_name, folder, rewrite_extension, share_path, stem
 from scan_catalog.operators import catalog as C
 from scan_catalog.operators.links import hyperlinked_surveys as _hyperlinked_surveys
 from scan_catalog.plans._sql import ext, key, name, url
@@ -241,7 +241,7 @@ def sync_catalog_from_tree(
     """
     stamp = load_date or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     files = scan_files(spark, tree_root).select(
-        F.concat(F.lit(share_root), F.translate("rel_path", "/", "\\")).alias("path"), "modified", "size"
+        share_path("rel_path", share_root).alias("path"), "modified", "size"
     )
     return sync_catalog_job(spark, C.stamp_inventory(files, stamp), catalog, store_root)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scan_catalog.defaults import SHARE_ROOT
-from scan_catalog.functions import text_key
+from scan_catalog.functions import share_path, text_key
 from scan_catalog.operators.catalog import CATALOG_COLUMNS, LISTING_COLUMNS, merge_catalog, stamp_inventory
 from scan_catalog.plans._sql import key
 from scan_catalog.sources.files import scan_files
@@ -126,7 +126,7 @@ def record_walk(
     """
     stamp = load_date or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     files = scan_files(spark, tree_root).select(
-        F.concat(F.lit(share_root), F.translate("rel_path", "/", "\\")).alias("path"), "modified", "size"
+        share_path("rel_path", share_root).alias("path"), "modified", "size"
     )
     token = uuid.uuid4().hex[:12]
     hidden = os.path.join(inbox, f".walk-{token}")
