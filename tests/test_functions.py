@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os.path
 import urllib.parse
 
@@ -159,3 +160,28 @@ def test_command_line_runs_a_job_and_lists_them(spark, small_dir, tmp_dir, capsy
     got = sorted(duckdb.sql(f"SELECT * FROM '{out}/*.parquet'").fetchall())
     assert got == sorted(duck(small_dir).execute(EXTENSION_HISTOGRAM_SQL).fetchall())
     assert len(JOBS) >= 58
+
+
+def test_query_layer_filters_selects_and_projects(spark, small_dir):
+    from scan_catalog.operators.layers import query_layer
+    from scan_catalog.sources.tables import read_table
+
+    surveys = read_table(spark, small_dir, "survey_polygons")
+    layer = query_layer(surveys, "survey_year >= 1990", ["object_id", "shape"])
+    assert layer.columns == ["object_id", "shape"]
+    plan = layer._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(survey_year,1990)" in plan
+    expected_ids = {r["object_id"] for r in surveys.where("survey_year >= 1990").select("object_id").collect()}
+    rows = layer.collect()
+    assert {r["object_id"] for r in rows} == expected_ids
+    projected = next(r for r in rows if r["shape"])
+    source = surveys.where(F.col("object_id") == projected["object_id"]).collect()[0]["shape"]
+    x0, y0 = source[0][0]["x"], source[0][0]["y"]
+    assert projected["shape"][0][0]["x"] == pytest.approx(6378137.0 * math.radians(x0), rel=1e-9)
+    assert projected["shape"][0][0]["y"] == pytest.approx(
+        6378137.0 * math.log(math.tan(math.pi / 4 + math.radians(max(min(y0, 85.051129), -85.051129)) / 2)), rel=1e-9
+    )
+    same = query_layer(surveys, "1=1", "*", out_srid=4326)
+    assert same.columns == surveys.columns
+    with pytest.raises(ValueError):
+        query_layer(surveys, "1=1", "*", out_srid=2056)
