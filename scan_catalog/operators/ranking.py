@@ -4,8 +4,10 @@ A plain ``row_number()`` window sends each group to one task; a document that
 holds a third of the catalog would then be sorted by a single core. Here the
 rows are range-partitioned on the full sort key instead, so a hot group is
 split across many partitions. Each partition numbers its slice of a group
-locally and a small per-(partition, group) count table supplies the offset of
-each slice. Every step is a built-in Spark operator.
+locally. Only the first and last group of a partition can continue into
+another partition, so the table of slice offsets has at most about three rows
+per partition, a size known in advance; it is broadcast rather than joined
+with another shuffle of the rows. Every step is a built-in Spark operator.
 """
 
 from __future__ import annotations
@@ -50,7 +52,21 @@ def number_rows_within(
     slice_window = Window.partitionBy(F.col(_PART), *groups).orderBy(*order_cols, F.col(_TIE))
     local = ranged.withColumn(_LOCAL, F.row_number().over(slice_window))
 
-    slices = local.groupBy(_PART, *group_cols).agg(F.count(F.lit(1)).alias(_COUNT))
+    # Only a group that is the first or the last of some range partition can continue into another
+    # partition, so at most two groups per partition need an offset. The offset table therefore has
+    # at most about three rows per partition whatever the data, and it is broadcast instead of
+    # shuffling every row again. The ends are found with a key that puts NULL first explicitly, as
+    # the range partitioning does.
+    order_key = F.struct(*[x for i, g in enumerate(groups) for x in (g.isNotNull().alias(f"n{i}"), g.alias(f"v{i}"))])
+    ends = ranged.groupBy(_PART).agg(F.min(order_key).alias("__first"), F.max(order_key).alias("__last"))
+    edge_keys = (
+        ends.select(F.explode(F.array("__first", "__last")).alias("__edge"))
+        .select(*[F.col("__edge")[f"v{i}"].alias(f"__e_{i}") for i in range(len(group_cols))])
+        .distinct()
+    )
+    at_edge = [F.col(c).eqNullSafe(F.col(f"__e_{i}")) for i, c in enumerate(group_cols)]
+    candidates = ranged.join(F.broadcast(edge_keys), on=at_edge, how="left_semi")
+    slices = candidates.groupBy(_PART, *group_cols).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.partitionBy(*groups).orderBy(F.col(_PART)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn(_OFFSET, F.coalesce(F.sum(_COUNT).over(before), F.lit(0))).select(
         F.col(_PART).alias("__o_part"), *[F.col(c).alias(f"__o_{i}") for i, c in enumerate(group_cols)], _OFFSET
@@ -58,6 +74,6 @@ def number_rows_within(
 
     # NULL group values form a group of their own, so match them null-safely.
     cond = [F.col(_PART) == F.col("__o_part")] + [F.col(c).eqNullSafe(F.col(f"__o_{i}")) for i, c in enumerate(group_cols)]
-    joined = local.join(offsets, on=cond, how="inner")
+    joined = local.join(F.broadcast(offsets), on=cond, how="left").withColumn(_OFFSET, F.coalesce(F.col(_OFFSET), F.lit(0)))
     helper = [_TIE, _PART, _LOCAL, _OFFSET, "__o_part", *[f"__o_{i}" for i in range(len(group_cols))]]
     return joined.withColumn(rn_col, (F.col(_LOCAL) + F.col(_OFFSET)).cast("int")).drop(*helper)

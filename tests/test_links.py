@@ -186,3 +186,24 @@ def test_flagship_reads_two_catalog_columns_and_pushes_the_null_filter(spark, sm
     for scan in catalog_scans:
         assert "ReadSchema: struct<image:string,document_name:string>" in scan
         assert "PushedFilters: [IsNotNull(document_name)]" in scan
+
+
+def test_numbering_with_two_group_columns_and_partial_nulls(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(2500):
+        a = rng.choice(["x", "y", None])
+        b = None if i % 5 == 0 else rng.choice(["p", "q"])
+        rows.append((a, b, rng.randint(0, 30)))
+    rows += [("x", "p", 7)] * 300  # a hot group with exact repeats
+    df = spark.createDataFrame(rows, "a string, b string, v int")
+    ranked = number_rows_within(df, ["a", "b"], [F.col("v").asc_nulls_first()], num_partitions=13).collect()
+    expected = {}
+    for a, b, v in rows:
+        expected.setdefault((a, b), []).append(v)
+    got = {}
+    for r in ranked:
+        got.setdefault((r["a"], r["b"]), {})[r["rn"]] = r["v"]
+    for key, values in expected.items():
+        assert sorted(got[key]) == list(range(1, len(values) + 1)), key
+        assert [got[key][i] for i in range(1, len(values) + 1)] == sorted(values), key
