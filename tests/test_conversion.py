@@ -99,6 +99,7 @@ def test_convert_archive_logs_every_scan_and_resumes(spark, tmp_dir):
 
 
 def test_fallback_stops_at_first_success_and_appends_to_the_log(spark, tmp_dir):
+    # Made up for the test: a corrupt scan, a fake PDF, and log rows of an earlier run that failed.
     archive, mirror = _tables(spark, [("T1/a.tif", TIFF), ("T1/b.tif", b"junk"), ("T1/c.pdf", b"%PDF c")], [])
     log_rows = [
         (1, None, "T1/a.tif", "pdf/T1/a.pdf", "convert", "failed", "magick", "boom"),
@@ -210,6 +211,7 @@ def test_count_files_agrees_with_python_splitext(spark, small_dir):
 def test_convert_tree_reads_by_path_and_resumes(spark, tmp_dir):
     source = os.path.join(tmp_dir, "archive")
     mirror = os.path.join(tmp_dir, "mirror")
+    # Made up for the test: stand-in scans, a fake PDF, and a deliberately corrupt and an empty scan.
     tree = {
         "T1/a.tif": TIFF,
         "T1/a.jpg": JPEG_REAL,  # shares a.pdf with a.tif; the smaller path wins
@@ -246,6 +248,7 @@ def test_copy_and_stamp_jobs_read_a_source_folder(spark, tmp_dir):
     from scan_catalog.sources.files import scan_files
 
     source = os.path.join(tmp_dir, "archive")
+    # Made up for the test: a fake PDF and stand-in scans.
     for rel, data in {"T1/x.pdf": b"%PDF-1.4 made up\n", "T1/CS 7 p1.jpg": JPEG_REAL, "T1/gone.tif": TIFF}.items():
         path = os.path.join(source, rel)
         os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -292,6 +295,7 @@ def test_retry_defaults_to_magick_then_gdal(spark, tmp_dir):
     if shutil.which("magick") or shutil.which("gdal_translate"):
         pytest.skip("a real converter is installed; outcomes depend on it")
     archive, _ = _tables(spark, [("T1/a.tif", TIFF), ("T1/c.pdf", b"%PDF c")], [])
+    # Made up for the test: log rows of an earlier run that failed.
     log_rows = [
         (1, None, "T1/a.tif", "pdf/T1/a.pdf", "convert", "failed", "magick", "boom"),
         (1, None, "T1/c.pdf", "pdf/T1/c.pdf", "copy", "failed", "copy", "io"),
