@@ -80,8 +80,8 @@ def first_pairs(data: bytes, starts: np.ndarray, pairs: np.ndarray) -> tuple[lis
     order = np.argsort(pair, kind="stable")
     order = order[np.searchsorted(pair[order], 0) :]
     ranks, begins = np.unique(pair[order], return_index=True)
-    places, ends = order.tolist(), [*begins[1:].tolist(), len(order)]
-    return pair.tolist(), {r: places[b:e] for r, b, e in zip(ranks.tolist(), begins.tolist(), ends, strict=True)}
+    buckets = np.split(order, begins[1:]) if len(order) else []
+    return pair.tolist(), {r: places.tolist() for r, places in zip(ranks.tolist(), buckets, strict=True)}
 
 
 def merge(words: list[bytes], ranks: dict[bytes, int], pairs: np.ndarray) -> list[list[int]]:
