@@ -2,6 +2,8 @@
 
     python -m scan_catalog list
     python -m scan_catalog run hyperlinked_surveys /data/tables /data/out/surveys
+    python -m scan_catalog sync-tree /mnt/scans /data/tables /data/catalog_store
+    python -m scan_catalog convert-tree /mnt/scans /data/mirror
     spark-submit --py-files scan_catalog.zip scan_catalog/__main__.py run sync_report /data/tables /data/out/report
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so the
@@ -18,6 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scan_catalog.plans import archive, catalog, conversion, publishing
+from scan_catalog.sources.tables import Tables
 from scan_catalog.streaming import catalog_stream, conversion_stream
 
 # Jobs that take (spark, tables_dir), by name.
@@ -92,11 +95,31 @@ def main(argv: Sequence[str] | None = None) -> int:
     run.add_argument("tables_dir", help="folder with one Parquet file per table")
     run.add_argument("output", help="folder to write the result to")
     run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
+    sync = commands.add_parser("sync-tree", help="walk a share and merge it into a catalog table as a new version")
+    sync.add_argument("tree_root", help="mounted root of the share")
+    sync.add_argument("tables_dir", help="folder whose image_catalog is the catalog so far")
+    sync.add_argument("store_root", help="folder that keeps the catalog versions")
+    convert = commands.add_parser("convert-tree", help="build or continue the PDF mirror of an archive folder")
+    convert.add_argument("source_root")
+    convert.add_argument("mirror_root")
+    walk = commands.add_parser("record-walk", help="walk a share into the inbox that the streaming sync reads")
+    walk.add_argument("tree_root")
+    walk.add_argument("inbox")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
-    spark = SparkSession.builder.appName(f"scan-catalog-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"scan-catalog-{getattr(args, 'job', args.command)}").getOrCreate()
+    if args.command == "sync-tree":
+        catalog_now = Tables(spark, args.tables_dir).image_catalog
+        print(catalog.sync_catalog_from_tree(spark, args.tree_root, catalog_now, args.store_root).count(), "catalog rows")
+        return 0
+    if args.command == "convert-tree":
+        conversion.convert_tree(spark, args.source_root, args.mirror_root).groupBy("action", "status").count().show()
+        return 0
+    if args.command == "record-walk":
+        print(catalog_stream.record_walk(spark, args.tree_root, args.inbox))
+        return 0
     JOBS[args.job](spark, args.tables_dir).write.mode(args.mode).parquet(args.output)
     return 0
 

@@ -44,7 +44,7 @@ def replace_ignoring_case(col: Column | str, search: str, replacement: str) -> C
 
     Everything else in the text is left as it is, NULL included.
     """
-    pattern = "(?i)" + regex_literal(search)
+    pattern = "(?iu)" + regex_literal(search)
     return F.regexp_replace(as_col(col), pattern, replacement_literal(replacement))
 
 

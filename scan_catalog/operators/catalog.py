@@ -258,9 +258,11 @@ def link_by_name(catalog: DataFrame, surveys: DataFrame, pattern: str = DOCUMENT
         F.when(F.col("document_name").isNull() & F.col("image").isNotNull() & (candidate != ""), candidate),
     )
     survey_keys = surveys.where(F.col("document_name").isNotNull()).select(text_key("document_name").alias("__key")).distinct()
-    joined = rows.join(survey_keys, F.lower(F.col("__cand")) == F.col("__key"), "left")
+    # Only rows with a candidate are joined; the others would all meet under one NULL key.
+    tried = rows.where(F.col("__cand").isNotNull()).join(survey_keys, F.lower(F.col("__cand")) == F.col("__key"), "left")
+    rest = rows.where(F.col("__cand").isNull()).withColumn("__key", F.lit(None).cast("string"))
     filled = F.col("__key").isNotNull()
-    return joined.select(
+    return tried.unionByName(rest).select(
         "image",
         "file_name",
         "date_modified",

@@ -7,7 +7,8 @@ split across many partitions. Each partition numbers its slice of a group
 locally. Only the first and last group of a partition can continue into
 another partition, so the table of slice offsets has at most about three rows
 per partition, a size known in advance; it is broadcast rather than joined
-with another shuffle of the rows. Every step is a built-in Spark operator.
+with another shuffle of the rows. The dealt rows are written once and read by every
+step, so all see the same partitions. Every step is a built-in Spark operator.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scan_catalog.sources.storage import fresh_dir
+
 _TIE = "__tie"
 _PART = "__part"
 _LOCAL = "__local_rn"
@@ -46,9 +49,13 @@ def number_rows_within(
     # A per-row tie-breaker lets even exact repeats of one sort key spread over
     # several range partitions.
     tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
-    ranged = tagged.repartitionByRange(parts, *[g.asc_nulls_first() for g in groups], *order_cols, F.col(_TIE)).withColumn(
+    dealt = tagged.repartitionByRange(parts, *[g.asc_nulls_first() for g in groups], *order_cols, F.col(_TIE)).withColumn(
         _PART, F.spark_partition_id()
     )
+    # Range limits are sampled anew whenever a plan runs, so all branches below read one written copy.
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "numbered-rows")
+    dealt.write.mode("errorifexists").parquet(path)
+    ranged = spark.read.schema(dealt.schema).parquet(path)
     slice_window = Window.partitionBy(F.col(_PART), *groups).orderBy(*order_cols, F.col(_TIE))
     local = ranged.withColumn(_LOCAL, F.row_number().over(slice_window))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scan_catalog.defaults import BASE_URL, DOCUMENT_NAME_PATTERN, LINKS_PER_SURVEY, SHARE_ROOT
 from scan_catalog.functions import extension, file_name, folder, rewrite_extension, share_path, stem
+from scan_catalog.functions.fields import calculate_field
 from scan_catalog.operators import catalog as C
 from scan_catalog.operators.links import hyperlinked_surveys as _hyperlinked_surveys
 from scan_catalog.plans._sql import ext, key, name, url
@@ -145,9 +146,8 @@ FROM p
 def repoint_catalog_pdf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog paths and names pointed at the converted PDFs instead of the original scans."""
     catalog = Tables(spark, tables_dir).image_catalog
-    return catalog.select(
-        rewrite_extension("image").alias("image"), rewrite_extension("file_name").alias("file_name"), "date_modified", "document_name"
-    )
+    repointed = calculate_field(calculate_field(catalog, "image", rewrite_extension), "file_name", rewrite_extension)
+    return repointed.select("image", "file_name", "date_modified", "document_name")
 
 
 def _repoint_sql(expr: str) -> str:

@@ -282,7 +282,7 @@ FROM survey_polygons s LEFT JOIN stats st ON {key('s.document_name')} = st.k
 def surveys_without_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Survey polygons that get no image link, for staff to scan or link."""
     t = Tables(spark, tables_dir)
-    imaged = L.named_images(t.image_catalog).where(F.col("image").isNotNull()).select(F.col("document_key").alias("__key"))
+    imaged = L.named_images(t.image_catalog).where(F.col("image").isNotNull()).select(F.col("document_key").alias("__key")).distinct()
     keyed = t.survey_polygons.select("object_id", "survey_id", "document_name", text_key("document_name").alias("__key"))
     return keyed.join(imaged, "__key", "left_anti").select("object_id", "survey_id", "document_name")
 

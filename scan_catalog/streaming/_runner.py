@@ -25,6 +25,16 @@ def file_stream(
     return reader.parquet(source_dir)
 
 
+def table_stream(
+    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream over one table of a tables folder, whether it is a single file or a folder of part files.
+
+    The last letter stands in brackets because a file stream takes a single file only from a pattern.
+    """
+    return file_stream(spark, f"{tables_dir}/{name}.parque[t]", schema, max_files_per_trigger=max_files_per_trigger)
+
+
 def run_until_caught_up(
     stream: DataFrame,
     store_root: str,

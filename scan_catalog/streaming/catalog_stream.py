@@ -2,9 +2,10 @@
 
 Rows may arrive in any order and batch split, late, or more than once. For
 each path key only the rows of the greatest ``load_date`` seen so far count;
-exact repeats count once; two different rows of one key at that load date
-fail the job. The surviving rows are the *staging state*, kept as a
-versioned table in the job's store and folded with each micro-batch.
+exact repeats count once. Two different rows of one key at one load date are a
+conflict. The distinct rows of all walks are the *staging state*, kept as a
+versioned table in the job's store and folded with each micro-batch, so a
+conflict is found in whatever order its rows arrive.
 
 Each applied batch writes its outputs as versions named by the batch id, so
 a replayed batch is recognised and changes nothing, and progress is kept in
@@ -32,7 +33,7 @@ from scan_catalog.sources.storage import fresh_dir
 from scan_catalog.sources.tables import SCHEMAS, Tables
 from scan_catalog.sources.tree import resolve
 from scan_catalog.sources.versions import VersionedTable
-from scan_catalog.streaming._runner import batch_version, file_stream, run_until_caught_up
+from scan_catalog.streaming._runner import batch_version, run_until_caught_up, table_stream
 
 
 class ConflictingWalkRows(ValueError):
@@ -40,19 +41,22 @@ class ConflictingWalkRows(ValueError):
 
 
 def fold_walk_rows(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Combine the staging state with new listing rows: per key, the distinct rows of the greatest load date.
+    """Combine the staging state with new listing rows: the distinct rows of every walk.
 
     Exact repeats collapse in a map-side ``distinct`` before anything is
-    grouped by key; the ``conflicts`` column counts distinct rows left at the
-    key's greatest load date (more than one is a conflict).
+    grouped by key. ``conflicts`` counts the distinct rows of the key at the
+    row's load date (more than one is a conflict); ``current`` marks rows at
+    the key's greatest load date.
     """
     rows = batch.select(*LISTING_COLUMNS).withColumn("path_key", text_key("full_name"))
     if state is not None:
         rows = rows.unionByName(state.select("path_key", *LISTING_COLUMNS))
     rows = rows.distinct()
     per_key = Window.partitionBy("path_key")
-    best = rows.withColumn("__best", F.max("load_date").over(per_key)).where(F.col("load_date").eqNullSafe(F.col("__best")))
-    return best.drop("__best").withColumn("conflicts", F.count(F.lit(1)).over(per_key))
+    per_walk = Window.partitionBy("path_key", "load_date")
+    return rows.withColumn("current", F.col("load_date").eqNullSafe(F.max("load_date").over(per_key))).withColumn(
+        "conflicts", F.count(F.lit(1)).over(per_walk)
+    )
 
 
 def check_conflicts(state: DataFrame) -> None:
@@ -76,12 +80,15 @@ class _StagingFold:
             return
         folded = fold_walk_rows(self.state.read(), batch)
         written = self.state.read(self.state.write(folded, version))
-        check_conflicts(written)
-        self.outputs.write(written.drop("conflicts"), version)
+        if self.outputs.every_walk_counts:
+            check_conflicts(written)
+        self.outputs.write(written.where("current").drop("conflicts", "current"), version)
 
 
 class _CatalogOutput:
-    """Writes the merged catalog as a new version per applied batch."""
+    """Writes the merged catalog as a new version per applied batch; a conflict in any walk stops it."""
+
+    every_walk_counts = True
 
     def __init__(self, spark: SparkSession, store_root: str, base_catalog: DataFrame):
         self.catalog = VersionedTable(spark, os.path.join(store_root, "catalog"))
@@ -95,7 +102,12 @@ class _CatalogOutput:
 
 
 class _NewFilesOutput:
-    """Writes the feed of surviving paths that the catalog does not know, per applied batch."""
+    """Writes the feed of surviving paths that the catalog does not know, per applied batch.
+
+    A later walk may still settle a conflict, so the job looks for one when it has caught up.
+    """
+
+    every_walk_counts = False
 
     def __init__(self, spark: SparkSession, store_root: str, catalog: DataFrame):
         self.feed = VersionedTable(spark, os.path.join(store_root, "new_files"))
@@ -157,11 +169,11 @@ def sync_stream_job(
     return latest.select(*CATALOG_COLUMNS) if latest is not None else base_catalog.select(*CATALOG_COLUMNS)
 
 
-def sync_stream(spark: SparkSession, tables_dir: str, store_root: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+def sync_stream(spark: SparkSession, tables_dir: str, store_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply the walks in ``file_listing``, read as a stream, to the image catalog."""
     t = Tables(spark, tables_dir)
     store = store_root or fresh_dir(spark, "sync-stream")
-    stream = file_stream(spark, tables_dir, SCHEMAS["file_listing"], "file_listing.parquet", max_files_per_trigger)
+    stream = table_stream(spark, tables_dir, "file_listing", SCHEMAS["file_listing"], max_files_per_trigger)
     return sync_stream_job(spark, stream, t.image_catalog, store)
 
 
@@ -188,6 +200,9 @@ def stream_new_files_job(spark: SparkSession, listing_stream: DataFrame, catalog
     """Keep a feed of paths from streamed walks that the catalog does not know; returns the newest feed."""
     fold = _StagingFold(spark, store_root, _NewFilesOutput(spark, store_root, catalog))
     run_until_caught_up(listing_stream, store_root, fold)
+    state = fold.state.read()
+    if state is not None:
+        check_conflicts(state.where("current"))
     latest = fold.outputs.feed.read()
     if latest is None:
         empty = T.StructType([T.StructField("path_key", T.StringType()), *SCHEMAS["file_listing"].fields])
@@ -195,11 +210,11 @@ def stream_new_files_job(spark: SparkSession, listing_stream: DataFrame, catalog
     return latest.select("path_key", *LISTING_COLUMNS)
 
 
-def stream_new_files(spark: SparkSession, tables_dir: str, store_root: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_new_files(spark: SparkSession, tables_dir: str, store_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A live feed of files in streamed walks that are not yet in the catalog."""
     t = Tables(spark, tables_dir)
     store = store_root or fresh_dir(spark, "new-files-stream")
-    stream = file_stream(spark, tables_dir, SCHEMAS["file_listing"], "file_listing.parquet", max_files_per_trigger)
+    stream = table_stream(spark, tables_dir, "file_listing", SCHEMAS["file_listing"], max_files_per_trigger)
     return stream_new_files_job(spark, stream, t.image_catalog, store)
 
 

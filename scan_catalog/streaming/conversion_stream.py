@@ -23,7 +23,7 @@ from scan_catalog.plans.archive import CONVERSION_SUMMARY_SQL
 from scan_catalog.sources.storage import fresh_dir
 from scan_catalog.sources.tables import SCHEMAS
 from scan_catalog.sources.versions import VersionedTable
-from scan_catalog.streaming._runner import batch_version, file_stream, run_until_caught_up
+from scan_catalog.streaming._runner import batch_version, run_until_caught_up, table_stream
 
 
 def summary_stream(log_stream: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def stream_conversion_summary_job(spark: SparkSession, log_stream: DataFrame, st
 
 
 def stream_conversion_summary(
-    spark: SparkSession, tables_dir: str, store_root: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, store_root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Conversion outcome counts over ``conversion_log`` read as a stream."""
     store = store_root or fresh_dir(spark, "conversion-summary-stream")
-    stream = file_stream(spark, tables_dir, SCHEMAS["conversion_log"], "conversion_log.parquet", max_files_per_trigger)
+    stream = table_stream(spark, tables_dir, "conversion_log", SCHEMAS["conversion_log"], max_files_per_trigger)
     return stream_conversion_summary_job(spark, stream, store)
 
 
