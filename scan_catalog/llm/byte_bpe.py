@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from scan_catalog.llm.texts import TokenTable, per_text, with_text_fields
+from scan_catalog.llm.texts import TokenTable, held, per_text, with_text_fields
 
 #: The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -191,13 +190,8 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-@lru_cache(maxsize=1)
-def load_ranks(path: str) -> ByteBpe:
-    return ByteBpe(path)
-
-
 def _vocabulary(path: str | None) -> ByteBpe:
-    return load_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return held(ByteBpe, path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
 def with_token_ids(df: DataFrame, text: str = "text", out: str = "ids", ranks: str | None = None) -> DataFrame:

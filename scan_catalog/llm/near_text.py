@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from scan_catalog.llm.groups import components, forest, root, tiled, whole_groups
 from scan_catalog.llm.storage import saved
-from scan_catalog.llm.texts import with_text_fields
+from scan_catalog.llm.texts import held, with_text_fields
 
 ODD = np.random.default_rng(7).integers(1, 2**63, 512, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -65,11 +64,6 @@ class WordHashes(dict):
         return value
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    return WordHashes()
-
-
 def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's shingles; a text of fewer words is one shingle, one without words none."""
     words = (text or "").encode().lower().split()
@@ -99,7 +93,7 @@ def with_sketches(df: DataFrame, text: str, settings: JoinSettings) -> DataFrame
     """``df`` with a struct ``sketch``: the size of the set, two hashes of the whole set and its minwise values."""
 
     def start():
-        hashes = word_hashes()
+        hashes = held(WordHashes)
 
         def sketch(texts: list[str | None]) -> dict:
             out = {name: [] for name in SKETCH.names}
@@ -219,7 +213,7 @@ def exact_links(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     schema = StructType([StructField("a", rows.schema["id"].dataType), StructField("b", rows.schema["id"].dataType)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = word_hashes()
+        hashes = held(WordHashes)
         for table, firsts in whole_groups(batches, keys):
             ids, texts, parts = (table.column(c) for c in ("id", "text", "_part"))
             out = []

@@ -13,7 +13,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from scan_catalog.llm.storage import saved
-from scan_catalog.llm.texts import TokenTable, per_text, text_slices
+from scan_catalog.llm.texts import TokenTable, held, per_text, text_slices
 
 END_OF_DOCUMENT = 1
 PIECE_FIELDS = [StructField("piece", IntegerType()), *[StructField(n, LongType()) for n in ("start", "length", "ids_crc32")]]
@@ -41,9 +40,8 @@ class Capacity:
     rule: str = "residual"
 
 
-@lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> TokenTable:
-    """Encoded words of a tokeniser that never joins text across white space, kept for a worker's later tasks."""
+    """Encoded words of a tokeniser that never joins text across white space."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -71,7 +69,7 @@ def cut_documents(
     df = df.select(F.col(f"`{text}`"), *kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = load_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        table = held(load_tokenizer, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for batch in batches:
             for part, texts in text_slices(batch, 0):
                 words = [(t or "").encode().split() for t in texts]

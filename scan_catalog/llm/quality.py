@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from scan_catalog.llm.texts import TokenTable, per_text, with_text_fields
+from scan_catalog.llm.texts import TokenTable, held, per_text, with_text_fields
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -98,9 +97,8 @@ def _entropy(tokens: np.ndarray) -> float:
     return float(-(share * np.log2(share)).sum())
 
 
-@lru_cache(maxsize=1)
 def load_vocabulary(path: str) -> tuple[TokenTable, np.ndarray, np.ndarray]:
-    """The table of encoded words, kept for the later tasks of a worker; by token id: is it a byte, its letters."""
+    """The table of encoded words; by token id: is it a byte, how many letters it has."""
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_file=path)
@@ -112,7 +110,7 @@ def load_vocabulary(path: str) -> tuple[TokenTable, np.ndarray, np.ndarray]:
 def start_measuring(vocabulary: str | None, rules: QualityRules):
     """The function that measures a list of texts in a task."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    table, is_byte, letters = load_vocabulary(path)
+    table, is_byte, letters = held(load_vocabulary, path)
 
     def measure(texts: list[str | None]) -> dict:
         raw = [(t or "").encode() for t in texts]

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from scan_catalog.llm.automaton import compile_rules, parse, turned
-from scan_catalog.llm.texts import with_text_fields
+from scan_catalog.llm.texts import held, with_text_fields
 
 
 @dataclass(frozen=True)
@@ -101,14 +100,9 @@ class Scanner:
         return sorted(found, key=lambda m: (m[1], m[0]))
 
 
-@lru_cache(maxsize=4)
-def load_scanner(rules: tuple[Rule, ...]) -> Scanner:
-    return Scanner(rules)
-
-
 def find_secrets(texts: list[str | None], rules: tuple[Rule, ...] = RULES) -> list[list[tuple[str, int, int]]]:
     """For each text its matches as (kind, start, end) in characters, by start, then in the order of the rules."""
-    scan = load_scanner(rules).spans
+    scan = held(Scanner, rules).spans
     out = []
     for text in texts:
         data = (text or "").encode()

@@ -13,6 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 2_000_000
+_held: dict = {}
+
+
+def held(make: Callable, *arguments):
+    """``make(*arguments)``, kept for later tasks of this worker until it asks for something else.
+
+    Vocabularies and tables of words are large, so a worker never holds those of an earlier job.
+    """
+    key = (make.__module__, make.__qualname__, arguments)
+    if key not in _held:
+        _held.clear()
+        _held[key] = make(*arguments)
+    return _held[key]
 
 
 def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
@@ -120,5 +133,6 @@ class TokenTable(dict):
 def per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of ``values``, one run of the given length for each text."""
     total = np.concatenate([[0], np.cumsum(values)])
+    counts = np.asarray(counts, np.int64)
     ends = np.cumsum(counts)
     return total[ends] - total[ends - counts]

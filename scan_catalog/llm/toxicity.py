@@ -196,7 +196,7 @@ def fit_toxicity(texts: list[str], labels: list[int], prior_weight: float = 1.0)
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 4000, most_chars: int = 20_000) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 2000, most_chars: int = 20_000) -> DataFrame:
     """At most ``per_class`` texts (text, toxic) of either label, chosen by a hash of their ids.
 
     Only rows where ``usable`` holds and texts of up to ``most_chars`` characters are
