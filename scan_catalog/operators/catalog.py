@@ -5,12 +5,9 @@ known paths whose time changed (in either direction), adds unknown paths with
 no document name, and keeps everything else, including rows whose file has
 gone. Paths are compared by ``text_key``; stored spellings are kept.
 
-The merge is a pure function of (catalog, staging): the catalog side is a
-left join onto a staging table that holds one row per key, and the insert arm
-is an anti join against the distinct catalog keys. Both joins keep working
-when one path key holds a large share of the catalog: the left side of a left
-join can be split by adaptive skew handling, and the distinct keys are
-reduced map-side before they are shuffled.
+The merge is a pure function of (catalog, staging): one full outer join of the
+catalog's paths with a staging table that holds one row per key, so the catalog is
+shuffled once. Rows without a path bypass the join.
 """
 
 from __future__ import annotations
