@@ -14,7 +14,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -203,8 +203,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column, per_clas
     learned from. Of several labels of one document the highest counts.
     """
     marked = labels.where(usable & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    first = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = marked.withColumn("n", first).where(F.col("n") <= per_class).drop("n")
+    # Each task keeps its own first rows, so no task sees all labels of one kind.
+    clean, toxic = (marked.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for kind in ("toxic <= 0", "toxic > 0"))
+    chosen = clean.unionByName(toxic)
     short = docs.where(F.length("text") <= most_chars).select("doc_id", "text")
     return short.join(F.broadcast(chosen), "doc_id").select("text", "toxic")  # at most 2 * per_class rows
 
