@@ -104,14 +104,16 @@ def fit_kernel_model(texts: list[str], labels: list[str], landmarks: int = 300,
 def labelled_excerpts(docs: DataFrame, per_language: int = 500, chars: int = BLOCK) -> DataFrame:
     """At most ``per_language`` rows (text, lang), each a stretch of ``chars`` characters from anywhere in its text.
 
-    Rows are chosen by a hash of the text, so any order of the input gives the same sample.
+    Different texts are chosen by their hash, so neither copies nor the order of the
+    input change the sample. Only hashes are ranked; excerpts are cut for the chosen texts.
     """
-    chance = F.xxhash64("text")
-    begin = F.pmod(chance, F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
-    rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.select("lang", chance.alias("chance"), F.substring("text", begin, F.lit(chars)).alias("text"))
+    rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("chance"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("chance"))
-    return rows.withColumn("n", first).where(F.col("n") <= per_language).select("text", "lang")
+    chosen = rows.select("lang", "chance").distinct().withColumn("n", first).where(F.col("n") <= per_language).drop("n")
+    begin = F.pmod("chance", F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
+    found = rows.join(F.broadcast(chosen), ["lang", "chance"])  # per_language short rows for each language
+    excerpts = found.select("lang", "chance", F.substring("text", begin, F.lit(chars)).alias("text"))
+    return excerpts.groupBy("lang", "chance").agg(F.min("text").alias("text")).select("text", "lang")
 
 
 def with_language(df: DataFrame, model: KernelModel | None, text: str = "text", out: str = "language") -> DataFrame:
@@ -143,7 +145,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    sample = labelled_excerpts(documents.where(~held_out)).collect()
+    sample = sorted(labelled_excerpts(documents.where(~held_out)).collect(), key=lambda r: (r.lang, r.text))
     model = fit_kernel_model([r.text for r in sample], [r.lang for r in sample]) if sample else None
     rows = documents.select("doc_id", "text", held_out.alias("held_out"))
     return with_language(rows, model).select("doc_id", "held_out", F.expr("language.*"))
