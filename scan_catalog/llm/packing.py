@@ -40,16 +40,50 @@ class Capacity:
     rule: str = "residual"
 
 
+MARKS = b".,;:!?$&*#%"
+MOST_SPELLED = 400_000
+
+
+def word_and_marks(word: bytes) -> tuple[bytes, bytes]:
+    """A word in lower case and the marks at its end, which the tokeniser encodes apart from it."""
+    if word.islower() and word.isalpha():
+        return word, b""
+    if b"\xcc" in word:  # some letters join a combining accent only in lower case
+        return word, b""
+    word = word.lower()
+    bare = word.rstrip(MARKS)
+    return (bare, word[len(bare) :]) if bare[-1:].isalnum() else (word, b"")
+
+
 def load_tokenizer(path: str) -> TokenTable:
-    """Encoded words of a tokeniser that never joins text across white space."""
+    """Encoded words of a tokeniser that ignores case, never joins text across white space and marks the ends of words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    closes = np.zeros(tokenizer.get_vocab_size(), bool)
+    closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    spelled: dict[bytes, list[int]] = {b"": []}
+
+    def batch(words: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def spell(words: list[str]) -> None:
+        """Words of letters alone are one run of tokens each, so one call encodes them all."""
+        plain, others = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        ids = batch([" ".join(plain)])[0]
+        ends = (np.flatnonzero(closes[ids]) + 1).tolist() if ids else []
+        runs = [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)] if len(ends) == len(plain) else batch(plain)
+        spelled.update(zip((w.encode() for w in plain + others), runs + batch(others), strict=True))
 
     def encode(words: list[bytes]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        if len(spelled) > MOST_SPELLED:
+            spelled.clear()
+            spelled[b""] = []
+        parts = list(map(word_and_marks, words))
+        spell([w.decode() for w in {p for pair in parts for p in pair if p not in spelled}])
+        return [spelled[bare] + spelled[marks] if marks else spelled[bare] for bare, marks in parts]
 
     return TokenTable(encode)
 
