@@ -4,6 +4,7 @@
     python -m scan_catalog run hyperlinked_surveys /data/tables /data/out/surveys
     python -m scan_catalog sync-tree /mnt/scans /data/tables /data/catalog_store
     python -m scan_catalog convert-tree /mnt/scans /data/mirror
+    python -m scan_catalog migrate /mnt/scans /data/mirror /data/tables /data/migration
     spark-submit --py-files scan_catalog.zip scan_catalog/__main__.py run sync_report /data/tables /data/out/report
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so the
@@ -19,7 +20,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scan_catalog.plans import archive, catalog, conversion, publishing
+from scan_catalog.plans import archive, catalog, conversion, migration, publishing
 from scan_catalog.sources.tables import Tables
 from scan_catalog.streaming import catalog_stream, conversion_stream
 
@@ -47,6 +48,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "link_by_name": publishing.link_by_name,
     "survey_shapes_web_mercator": publishing.survey_shapes_web_mercator,
     "shared_documents": publishing.shared_documents,
+    "dead_links": publishing.dead_links,
     "sync_catalog": catalog.sync_catalog,
     "sync_report": catalog.sync_report,
     "refresh_and_publish": catalog.refresh_and_publish,
@@ -61,6 +63,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "parse_catalog_paths": catalog.parse_catalog_paths,
     "repoint_catalog_pdf": catalog.repoint_catalog_pdf,
     "walk_summary": catalog.walk_summary,
+    "publish_changes": catalog.publish_changes,
     "output_collisions": archive.output_collisions,
     "route_conversion": archive.route_conversion,
     "pending_conversions": archive.pending_conversions,
@@ -75,6 +78,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "latest_conversion_status": archive.latest_conversion_status,
     "missing_sources": archive.missing_sources,
     "conversion_throughput": archive.conversion_throughput,
+    "duplicate_scans": archive.duplicate_scans,
     "copy_pdfs": conversion.copy_pdfs,
     "convert_to_pdf": conversion.convert_to_pdf,
     "convert_archive": conversion.convert_archive,
@@ -102,6 +106,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     convert = commands.add_parser("convert-tree", help="build or continue the PDF mirror of an archive folder")
     convert.add_argument("source_root")
     convert.add_argument("mirror_root")
+    migrate = commands.add_parser("migrate", help="convert a folder of scans, retry failures, and publish links to the PDFs")
+    migrate.add_argument("source_root")
+    migrate.add_argument("mirror_root")
+    migrate.add_argument("tables_dir", help="folder with the image_catalog and survey_polygons tables")
+    migrate.add_argument("store_root", help="folder that keeps the conversion log, reports and published surveys")
     walk = commands.add_parser("record-walk", help="walk a share into the inbox that the streaming sync reads")
     walk.add_argument("tree_root")
     walk.add_argument("inbox")
@@ -117,6 +126,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "convert-tree":
         conversion.convert_tree(spark, args.source_root, args.mirror_root).groupBy("action", "status").count().show()
         return 0
+    if args.command == "migrate":
+        t = Tables(spark, args.tables_dir)
+        links = migration.migrate_archive(spark, args.source_root, args.mirror_root, t.image_catalog, t.survey_polygons, args.store_root)
+        links.groupBy("pdf_ready").count().show()
+        return 0
     if args.command == "record-walk":
         print(catalog_stream.record_walk(spark, args.tree_root, args.inbox))
         return 0

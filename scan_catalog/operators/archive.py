@@ -139,3 +139,24 @@ def service_definition_files(files: DataFrame, suffix: str = ".sd", marker: str
     """Files at the archive root ending with ``suffix`` (case counts); flags names containing ``marker``."""
     at_root = files.where(~F.col("rel_path").contains("/") & F.col("rel_path").endswith(suffix))
     return at_root.select("rel_path", F.col("rel_path").contains(marker).alias("build_cache"))
+
+
+def content_digests(files: DataFrame) -> DataFrame:
+    """Scans with content as ``rel_path, n_bytes, digest`` (SHA-256), so that bytes need not be compared."""
+    scans = classify_files(files).where(F.col("matched") & (F.length("content") > 0))
+    return scans.select("rel_path", F.length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("digest"))
+
+
+def duplicate_scans(digests: DataFrame) -> DataFrame:
+    """Files whose content another file holds too: ``rel_path, first_path, n_files, n_bytes``.
+
+    ``digests`` comes from ``content_digests``; save it first, as it is read
+    twice. Counts are combined map-side and joined back to the files, so a
+    content that a large share of the files holds is never one task's group.
+    """
+    shared = (
+        digests.groupBy("digest", "n_bytes")
+        .agg(F.min("rel_path").alias("first_path"), F.count(F.lit(1)).alias("n_files"))
+        .where(F.col("n_files") > 1)
+    )
+    return digests.join(shared, ["digest", "n_bytes"]).select("rel_path", "first_path", "n_files", "n_bytes")

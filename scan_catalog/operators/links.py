@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 
 from scan_catalog.functions import (
     cast_oid,
+    extension,
     file_name,
     html_escape,
     is_copy_name,
+    is_scan,
     normalize_link,
     path_to_url,
+    pdf_output_path,
+    rewrite_extension,
     strip_prefix,
     text_key,
 )
@@ -275,3 +279,67 @@ def shared_documents(surveys: DataFrame, catalog: DataFrame) -> DataFrame:
             "document_name",
         )
     )
+
+
+def dead_links(surveys: DataFrame, catalog: DataFrame, walk: DataFrame, root: str, base_url: str, n: int = 10) -> DataFrame:
+    """Published places whose image the walk no longer lists: ``object_id, place, image, url``.
+
+    Images outside the share are included, since a walk never lists them. The
+    walk is matched against the at most ``n`` images per document that are
+    published, before these are given to the document's surveys.
+    """
+    published = top_links(catalog, n).where(F.col("image").isNotNull())
+    listed = walk.where(F.col("full_name").isNotNull()).select(text_key("full_name").alias("__listed"))
+    gone = published.join(listed, text_key("image") == F.col("__listed"), "left_anti")
+    keyed = surveys.where(F.col("document_name").isNotNull()).select("object_id", text_key("document_name").alias("document_key"))
+    return keyed.join(gone, "document_key").select(
+        "object_id", F.col("rn").alias("place"), "image", path_to_url("image", root, base_url).alias("url")
+    )
+
+
+def link_changes(surveys: DataFrame, before: DataFrame, after: DataFrame, root: str, base_url: str, n: int = 10) -> DataFrame:
+    """Surveys whose published links differ between two catalogs: ``oid, links_before, links_after``.
+
+    Links are compared place by place and exactly; the lists hold the links
+    that are not NULL, in place order. Only documents whose links changed are
+    joined to the surveys.
+    """
+
+    def places(catalog: DataFrame, name: str) -> DataFrame:
+        wide = widen_links(top_links(catalog, n), path_to_url("image", root, base_url), n)
+        return wide.select("document_key", F.array(*link_columns(n)).alias(name))
+
+    empty = F.array(*[F.lit(None).cast("string")] * n)
+    both = places(before, "__old").join(places(after, "__new"), "document_key", "full_outer")
+    changed = both.select("document_key", F.coalesce("__old", empty).alias("__old"), F.coalesce("__new", empty).alias("__new")).where(
+        ~F.col("__old").eqNullSafe(F.col("__new"))
+    )
+    keyed = surveys.select("object_id", text_key("document_name").alias("document_key"))
+    return keyed.join(changed, "document_key").select(
+        cast_oid("object_id").alias("oid"),
+        F.array_compact("__old").alias("links_before"),
+        F.array_compact("__new").alias("links_after"),
+    )
+
+
+def links_to_mirror(catalog: DataFrame, outputs: DataFrame, root: str, base_url: str, target: str, n: int = 10) -> DataFrame:
+    """Each document's published places, pointed at the PDF mirror where the PDF exists.
+
+    ``document_key, rn, image, pdf_ready, link``. An image under ``root`` with a
+    scan extension is ready when ``outputs`` holds a file of its mirror path
+    that is not empty, letter case ignored. Its link then ends in ``.pdf`` as
+    ``rewrite_extension`` defines; every other link stays as it is.
+    """
+    published = top_links(catalog, n).where(F.col("image").isNotNull())
+    below = F.translate(F.col("image").substr(F.lit(len(root) + 1), F.length("image")), "\\", "/")
+    under_root = F.lower("image").startswith(root.lower()) & is_scan(extension(file_name(below)))
+    wanted = published.withColumn("__pdf", F.when(under_root, F.lower(pdf_output_path(below, target))))
+    usable = outputs.where(F.col("size") > 0).select(F.lower("output_path").alias("__pdf")).distinct().withColumn("__there", F.lit(True))
+    # Places without a mirror path would all meet under one NULL key, so they stay out of the join.
+    found = wanted.where(F.col("__pdf").isNotNull()).join(usable, "__pdf", "left")
+    rest = wanted.where(F.col("__pdf").isNull()).withColumn("__there", F.lit(None).cast("boolean"))
+    ready = F.coalesce("__there", F.lit(False))
+    url = path_to_url("image", root, base_url)
+    return found.unionByName(rest).select(
+        "document_key", "rn", "image", ready.alias("pdf_ready"), F.when(ready, rewrite_extension(url)).otherwise(url).alias("link")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scan_catalog.defaults import PDF_TARGET
 from scan_catalog.operators import archive as A
 from scan_catalog.operators import conversion_log as G
+from scan_catalog.sources.storage import fresh_dir, save
 from scan_catalog.sources.tables import Tables
 
 _FILES_SQL = """
@@ -185,3 +186,17 @@ timed AS (SELECT p.*, s.started_at, s.finished_at,
           FROM per_group p JOIN spans s USING (run_id))
 SELECT *, CASE WHEN seconds > 0 THEN n_files / seconds END AS files_per_second FROM timed
 """
+
+
+def duplicate_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scans that the archive stores more than once, judged by their bytes. The archive's bytes are read once."""
+    digests = A.content_digests(Tables(spark, tables_dir).archive_files)
+    return A.duplicate_scans(save(digests, fresh_dir(spark, "scan-digests")))
+
+
+DUPLICATE_SCANS_SQL = f"""
+WITH {_FILES_SQL},
+held AS (SELECT rel_path, min(rel_path) OVER same AS first_path, count(*) OVER same AS n_files, octet_length(content) AS n_bytes
+         FROM files WHERE matched AND octet_length(content) > 0 WINDOW same AS (PARTITION BY content))
+SELECT * FROM held WHERE n_files > 1
+"""

@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scan_catalog.defaults import BASE_URL, DOCUMENT_NAME_PATTERN, LINKS_PER_SURVEY, SHARE_ROOT
-from scan_catalog.functions import extension, file_name, folder, rewrite_extension, share_path, stem
+from scan_catalog.functions import cast_oid, extension, file_name, folder, rewrite_extension, share_path, stem
 from scan_catalog.functions.fields import calculate_field
 from scan_catalog.operators import catalog as C
 from scan_catalog.operators.links import hyperlinked_surveys as _hyperlinked_surveys
+from scan_catalog.operators.links import link_changes
 from scan_catalog.plans._sql import ext, key, name, url
 from scan_catalog.sources.files import scan_files
 from scan_catalog.sources.storage import fresh_dir
 from scan_catalog.sources.tables import SCHEMAS, Tables
 from scan_catalog.sources.versions import VersionedTable, ensure_table, publish_table, truncate_load
 
-_LATEST_SQL = "staging AS (SELECT * FROM file_listing WHERE load_date = (SELECT max(load_date) FROM file_listing))"
+LATEST_WALK_SQL = "staging AS (SELECT * FROM file_listing WHERE load_date = (SELECT max(load_date) FROM file_listing))"
 
 
 def _staging(t: Tables) -> DataFrame:
@@ -37,7 +38,7 @@ def changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CHANGED_FILES_SQL = f"""
-WITH {_LATEST_SQL}
+WITH {LATEST_WALK_SQL}
 SELECT c.image, s.full_name, c.date_modified, s.last_write_time, s.last_write_time > c.date_modified AS newer
 FROM image_catalog c JOIN staging s ON {key('c.image')} = {key('s.full_name')}
 WHERE c.date_modified IS NOT NULL AND s.last_write_time IS NOT NULL AND c.date_modified <> s.last_write_time
@@ -51,7 +52,7 @@ def new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 NEW_FILES_SQL = f"""
-WITH {_LATEST_SQL}
+WITH {LATEST_WALK_SQL}
 SELECT full_name, file_name, last_write_time, length FROM staging s
 WHERE NOT EXISTS (SELECT 1 FROM image_catalog c WHERE c.image IS NOT NULL AND {key('c.image')} = {key('s.full_name')})
 """
@@ -64,7 +65,7 @@ def vanished_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 VANISHED_CATALOG_ROWS_SQL = f"""
-WITH {_LATEST_SQL}
+WITH {LATEST_WALK_SQL}
 SELECT image, file_name, date_modified, document_name FROM image_catalog c
 WHERE c.image IS NOT NULL AND NOT EXISTS (SELECT 1 FROM staging s WHERE {key('s.full_name')} = {key('c.image')})
 """
@@ -170,7 +171,7 @@ def sync_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SYNC_REPORT_SQL = f"""
-WITH {_LATEST_SQL},
+WITH {LATEST_WALK_SQL},
 m AS (SELECT c.image, c.date_modified, s.last_write_time, s.full_name IS NOT NULL AS matched
       FROM image_catalog c LEFT JOIN staging s ON {key('c.image')} = {key('s.full_name')}),
 ins AS (SELECT count(*) AS n FROM staging s
@@ -184,7 +185,7 @@ SELECT (SELECT count(*) FROM staging) AS n_staged,
 FROM m
 """
 
-_MERGED_SQL = f"""
+MERGED_SQL = f"""
 merged AS (
   SELECT c.image, c.file_name,
          CASE WHEN c.date_modified IS NOT NULL AND s.last_write_time IS NOT NULL AND c.date_modified <> s.last_write_time
@@ -260,7 +261,7 @@ def sync_catalog(spark: SparkSession, tables_dir: str, store_root: str | None =
     return sync_catalog_job(spark, _staging(t), catalog, store)
 
 
-SYNC_CATALOG_SQL = f"WITH {_LATEST_SQL}, {_MERGED_SQL} SELECT * FROM merged"
+SYNC_CATALOG_SQL = f"WITH {LATEST_WALK_SQL}, {MERGED_SQL} SELECT * FROM merged"
 
 
 def refresh_and_publish(
@@ -290,29 +291,69 @@ def refresh_and_publish(
     return publish_table(published, os.path.join(store, "published"), "hyperlinked_surveys")
 
 
-def _refresh_sql() -> str:
-    links = ", ".join(
-        f"max(CASE WHEN rn = {i} THEN {url('image')} END) AS hyperlink{i}" for i in range(1, LINKS_PER_SURVEY + 1)
-    )
-    survey_cols = "s.survey_id, s.shape, s.client, s.survey_date, s.survey_year, s.firm, s.surveyor_key, s.book_page"
-    return f"""
-WITH {_LATEST_SQL}, {_MERGED_SQL},
+_SLOTS = [f"hyperlink{i}" for i in range(1, LINKS_PER_SURVEY + 1)]
+
+
+def _wide_sql(catalog: str) -> str:
+    """Each document's first links in a catalog that the statement holds under this name."""
+    links = ", ".join(f"max(CASE WHEN rn = {i} THEN {url('image')} END) AS {slot}" for i, slot in enumerate(_SLOTS, start=1))
+    return f"""(
+  SELECT document_key, {links}
+  FROM (SELECT {key('document_name')} AS document_key, image,
+               row_number() OVER (PARTITION BY {key('document_name')} ORDER BY {key('image')} NULLS FIRST, image NULLS FIRST) AS rn
+        FROM {catalog} WHERE document_name IS NOT NULL)
+  WHERE rn <= {LINKS_PER_SURVEY} GROUP BY document_key)"""
+
+
+_LINKED_SQL = f"""
 k AS (SELECT DISTINCT {key('document_name')} AS k FROM survey_polygons WHERE document_name IS NOT NULL),
 cand AS (SELECT *, regexp_extract({name('image')}, '^(CS [0-9]+)', 1) AS cand FROM merged),
 linked AS (SELECT c.image,
                   CASE WHEN c.document_name IS NULL AND c.image IS NOT NULL AND c.cand <> '' AND k.k IS NOT NULL
                        THEN c.cand ELSE c.document_name END AS document_name
-           FROM cand c LEFT JOIN k ON lower(c.cand) = k.k),
-ranked AS (SELECT {key('document_name')} AS document_key, image,
-                  row_number() OVER (PARTITION BY {key('document_name')} ORDER BY {key('image')} NULLS FIRST, image NULLS FIRST) AS rn
-           FROM linked WHERE document_name IS NOT NULL),
-wide AS (SELECT document_key, {links} FROM ranked WHERE rn <= {LINKS_PER_SURVEY} GROUP BY document_key)
-SELECT CAST(s.object_id AS INTEGER) AS oid, {survey_cols}, {", ".join(f"hyperlink{i}" for i in range(1, LINKS_PER_SURVEY + 1))}
+           FROM cand c LEFT JOIN k ON lower(c.cand) = k.k)"""
+
+REFRESH_AND_PUBLISH_SQL = f"""
+WITH {LATEST_WALK_SQL}, {MERGED_SQL}, {_LINKED_SQL}, wide AS {_wide_sql('linked')}
+SELECT CAST(s.object_id AS INTEGER) AS oid, s.survey_id, s.shape, s.client, s.survey_date, s.survey_year, s.firm,
+       s.surveyor_key, s.book_page, {", ".join(_SLOTS)}
 FROM survey_polygons s LEFT JOIN wide w ON {key('s.document_name')} = w.document_key
 """
 
 
-REFRESH_AND_PUBLISH_SQL = _refresh_sql()
+def publish_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str = SHARE_ROOT,
+    base_url: str = BASE_URL,
+    n: int = LINKS_PER_SURVEY,
+    pattern: str = DOCUMENT_NAME_PATTERN,
+) -> DataFrame:
+    """Surveys that the next refresh would publish with other links, with their links before and after.
+
+    Nothing is published and no catalog version is written. What would fail the
+    refresh, a path listed twice in the walk or an object id beyond 32 bits in
+    any survey, fails this preview too.
+    """
+    t = Tables(spark, tables_dir)
+    staging = _staging(t)
+    C.check_unique_staging(staging)
+    t.survey_polygons.agg(F.max(cast_oid("object_id"))).collect()
+    refreshed = C.link_by_name(C.merge_catalog(t.image_catalog, staging), t.survey_polygons, pattern)
+    return link_changes(t.survey_polygons, t.image_catalog, refreshed, root, base_url, n)
+
+
+PUBLISH_CHANGES_SQL = f"""
+WITH {LATEST_WALK_SQL}, {MERGED_SQL}, {_LINKED_SQL},
+old AS {_wide_sql('image_catalog')}, new AS {_wide_sql('linked')},
+both_sides AS (
+  SELECT s.object_id, [{", ".join(f"o.{c}" for c in _SLOTS)}] AS a, [{", ".join(f"n.{c}" for c in _SLOTS)}] AS b
+  FROM survey_polygons s LEFT JOIN old o ON {key('s.document_name')} = o.document_key
+                         LEFT JOIN new n ON {key('s.document_name')} = n.document_key)
+SELECT CAST(object_id AS INTEGER) AS oid, list_filter(a, lambda x: x IS NOT NULL) AS links_before,
+       list_filter(b, lambda x: x IS NOT NULL) AS links_after
+FROM both_sides WHERE a IS DISTINCT FROM b
+"""
 
 
 def walk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

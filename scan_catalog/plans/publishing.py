@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scan_catalog.defaults import AUDIT_PREFIX, BASE_URL, DOCUMENT_NAME_PATTERN, LINKS_PER_SURVEY, SHARE_ROOT
 from scan_catalog.functions import encoded_url, file_name, path_to_url, rewrite_extension, text_key
 from scan_catalog.operators import links as L
+from scan_catalog.operators.catalog import latest_walk
 from scan_catalog.operators.catalog import link_by_name as _link_by_name
 from scan_catalog.operators.layers import query_layer
 from scan_catalog.plans._sql import key, name, url
@@ -400,30 +401,6 @@ SELECT c.image, c.file_name, c.date_modified,
 FROM c LEFT JOIN k ON lower(c.cand) = k.k
 """
 
-__all__ = [
-    "audit_links",
-    "document_copy_counts",
-    "document_link_lists",
-    "document_links_wide",
-    "file_name",
-    "foreign_root_images",
-    "hyperlinked_surveys",
-    "hyperlinked_surveys_pdf",
-    "image_urls",
-    "join_documents",
-    "link_by_name",
-    "link_coverage_by_year",
-    "linked_surveys",
-    "name_mismatches",
-    "orphan_document_names",
-    "rank_images",
-    "survey_image_counts",
-    "survey_image_urls",
-    "survey_popups",
-    "surveys_without_images",
-    "truncated_documents",
-]
-
 
 def survey_shapes_web_mercator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All survey features with all fields, geometry in web-map coordinates (EPSG:3857)."""
@@ -457,3 +434,18 @@ images AS (SELECT {key('document_name')} AS document_key, count(*) AS n_images
 SELECT k.document_key, s.n_surveys, coalesce(i.n_images, 0) AS n_images, k.object_id, k.survey_id, k.document_name
 FROM keyed k JOIN shared s USING (document_key) LEFT JOIN images i USING (document_key)
 """
+
+
+def dead_links(spark: SparkSession, tables_dir: str, root: str = SHARE_ROOT, base_url: str = BASE_URL, n: int = _N) -> DataFrame:
+    """Published links that lead nowhere, because the latest walk of the share no longer lists their file."""
+    t = Tables(spark, tables_dir)
+    return L.dead_links(t.survey_polygons, t.image_catalog, latest_walk(t.file_listing), root, base_url, n)
+
+
+DEAD_LINKS_SQL = f"""
+WITH {_RANKED_SQL},
+walk AS (SELECT {key('full_name')} AS k FROM file_listing WHERE load_date = (SELECT max(load_date) FROM file_listing))
+SELECT s.object_id, CAST(r.rn AS INTEGER) AS place, r.image, {url('r.image')} AS url
+FROM survey_polygons s JOIN ranked r ON {key('s.document_name')} = r.document_key
+WHERE r.rn <= {_N} AND r.image IS NOT NULL AND NOT EXISTS (SELECT 1 FROM walk WHERE walk.k = {key('r.image')})
+"""

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _strip_file_scheme(path: str) -> str:
@@ -43,3 +43,9 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder path under the shared root, unique to this call."""
     return os.path.join(shared_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def save(df: DataFrame, path: str) -> DataFrame:
+    """Evaluate ``df`` once into a new Parquet table at ``path`` and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

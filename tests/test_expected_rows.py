@@ -65,6 +65,24 @@ def test_reports_on_the_catalog(spark, tmp_dir):
     assert changed.count() == 1
 
 
+def test_dead_links_and_the_preview_of_a_refresh(spark, surveys):
+    listed = [{"full_name": ROOT + n, "file_name": n, "last_write_time": D1, "load_date": D2, "length": 1} for n in ("A.TIF ", "CS 2 x.tif", "CS 2 y.tif")]
+    old = [{"full_name": ROOT + "b.tif", "file_name": "b.tif", "last_write_time": D1, "load_date": D1, "length": 1}]
+    put(spark, surveys, "file_listing", listed + old)
+    url = "https://maps.example/surveys/"
+    gone = [(n, 2, ROOT + "b.tif", url + "b.tif") for n in (1, 2)]
+    assert rows_of(publishing.dead_links(spark, surveys), "object_id", "place", "image", "url") == gone
+    changes = catalog.publish_changes(spark, surveys)
+    assert rows_of(changes, "oid", "links_before", "links_after") == [(3, [], [url + "CS 2 x.tif", url + "CS 2 y.tif"])]
+
+
+def test_duplicate_scans_are_judged_by_bytes(spark, tmp_dir):
+    held = {"b/x.tif": b"II", "a.JPG": b"II", "a copy.tif": b"MM", "n.txt": b"II", "e1.tif": b"", "e2.tif": b"", "u.tif": None}
+    put(spark, tmp_dir, "archive_files", [{"rel_path": k, "size": 2, "modified": D1, "content": v} for k, v in held.items()])
+    found = archive.duplicate_scans(spark, tmp_dir)
+    assert rows_of(found, "rel_path", "first_path", "n_files", "n_bytes") == [("a.JPG", "a.JPG", 2, 2), ("b/x.tif", "a.JPG", 2, 2)]
+
+
 def log_row(path, run, status, at=D1, error=None):
     return {"run_id": run, "logged_at": at, "rel_path": path, "output_path": f"pdf/{path}.pdf", "action": "convert", "status": status, "error": error}
 
