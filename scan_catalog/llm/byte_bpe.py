@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from scan_catalog.llm.texts import TokenTable, held, per_text, with_text_fields
+from scan_catalog.llm.texts import TokenTable, flat_ids, held, per_text, with_text_fields
 
 #: The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -154,7 +154,7 @@ class ByteBpe:
         self.pairs = pair_table(self.ranks)
         self.split = regex.compile(SPLIT).findall
         self.two_spaces = regex.compile(r"\s\s").search
-        self.table = TokenTable(self._encode_chunks)
+        self.table = TokenTable(lambda chunks: flat_ids(self._encode_chunks(chunks)))
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[list[int]]:
         parts = [self.split((c[1:] if c[:1] == b" " else b" " + c).decode()) for c in chunks]

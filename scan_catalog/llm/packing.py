@@ -13,6 +13,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from scan_catalog.llm.storage import saved
-from scan_catalog.llm.texts import TokenTable, held, per_text, text_slices
+from scan_catalog.llm.texts import TokenTable, flat_ids, held, per_text, text_slices
 
 END_OF_DOCUMENT = 1
 PIECE_FIELDS = [StructField("piece", IntegerType()), *[StructField(n, LongType()) for n in ("start", "length", "ids_crc32")]]
@@ -40,19 +42,7 @@ class Capacity:
     rule: str = "residual"
 
 
-MARKS = b".,;:!?$&*#%"
-MOST_SPELLED = 400_000
-
-
-def word_and_marks(word: bytes) -> tuple[bytes, bytes]:
-    """A word in lower case and the marks at its end, which the tokeniser encodes apart from it."""
-    if word.islower() and word.isalpha():
-        return word, b""
-    if b"\xcc" in word:  # some letters join a combining accent only in lower case
-        return word, b""
-    word = word.lower()
-    bare = word.rstrip(MARKS)
-    return (bare, word[len(bare) :]) if bare[-1:].isalnum() else (word, b"")
+MARKS = ".,;:!?$&*#%"
 
 
 def load_tokenizer(path: str) -> TokenTable:
@@ -64,26 +54,28 @@ def load_tokenizer(path: str) -> TokenTable:
     tokenizer.encode_special_tokens = True
     closes = np.zeros(tokenizer.get_vocab_size(), bool)
     closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-    spelled: dict[bytes, list[int]] = {b"": []}
 
     def batch(words: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def spell(words: list[str]) -> None:
-        """Words of letters alone are one run of tokens each, so one call encodes them all."""
-        plain, others = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
-        ids = batch([" ".join(plain)])[0]
-        ends = (np.flatnonzero(closes[ids]) + 1).tolist() if ids else []
-        runs = [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)] if len(ends) == len(plain) else batch(plain)
-        spelled.update(zip((w.encode() for w in plain + others), runs + batch(others), strict=True))
-
-    def encode(words: list[bytes]) -> list[list[int]]:
-        if len(spelled) > MOST_SPELLED:
-            spelled.clear()
-            spelled[b""] = []
-        parts = list(map(word_and_marks, words))
-        spell([w.decode() for w in {p for pair in parts for p in pair if p not in spelled}])
-        return [spelled[bare] + spelled[marks] if marks else spelled[bare] for bare, marks in parts]
+    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Letters, and marks after them, are one closed run of tokens each, so one call encodes all such words."""
+        texts = b" ".join(words).decode().split(" ")
+        bare = [t.rstrip(MARKS) for t in texts]
+        plain = np.fromiter(map(str.isalpha, bare), bool, len(bare))
+        runs = 1 + np.fromiter(map(ne, texts, bare), np.int64, len(bare))[plain]
+        ids = np.array(batch([" ".join(compress(texts, plain))])[0], np.int32)
+        ends = np.flatnonzero(closes[ids]) + 1
+        if len(ends) != runs.sum():  # some letters turn into a letter and an accent in lower case
+            return flat_ids(batch(texts))
+        ends = ends[np.cumsum(runs) - 1]
+        others, sizes = flat_ids(batch(list(compress(texts, ~plain))))
+        lengths = np.empty(len(texts), np.int64)
+        lengths[plain], lengths[~plain] = np.diff(ends, prepend=0), sizes
+        of_plain = np.repeat(plain, lengths)
+        flat = np.empty(len(of_plain), np.int32)
+        flat[of_plain], flat[~of_plain] = ids, others
+        return flat, lengths
 
     return TokenTable(encode)
 

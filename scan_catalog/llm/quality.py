@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from scan_catalog.llm.texts import TokenTable, held, per_text, with_text_fields
+from scan_catalog.llm.texts import TokenTable, flat_ids, held, per_text, with_text_fields
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -104,7 +104,7 @@ def load_vocabulary(path: str) -> tuple[TokenTable, np.ndarray, np.ndarray]:
     pieces = SentencePieceProcessor(model_file=path)
     is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
     letters = np.array([0 if b else sum(map(str.isalnum, pieces.id_to_piece(i))) for i, b in enumerate(is_byte)])
-    return TokenTable(lambda words: pieces.encode([w.decode() for w in words], num_threads=1)), is_byte, letters
+    return TokenTable(lambda words: flat_ids(pieces.encode([w.decode() for w in words], num_threads=1))), is_byte, letters
 
 
 def start_measuring(vocabulary: str | None, rules: QualityRules):

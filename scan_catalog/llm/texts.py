@@ -71,15 +71,21 @@ def with_text_fields(
     return df.mapInArrow(run, schema)
 
 
+def flat_ids(ids: list) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of token ids as one array, and the length of each."""
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
+
+
 class TokenTable(dict):
     """Numbers of words seen so far, and their token ids in one flat array.
 
-    ``encode`` maps a list of new words to one id sequence each. Texts repeat most
+    ``encode`` maps a list of new words to what ``flat_ids`` returns. Texts repeat most
     words, so a tokeniser sees each word once until the table holds ``limit``
     words; it is then emptied before the next slice, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list], limit: int = 800_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 800_000):
         super().__init__()
         self.encode, self.limit = encode, limit
         self.empty()
@@ -101,14 +107,13 @@ class TokenTable(dict):
     def _encode_new(self) -> None:
         gc.disable()  # the many small lists made here hold no cycles, and looking for some takes a third of the time
         try:
-            ids = self.encode(self.new)
+            flat, lengths = self.encode(self.new)
         finally:
             gc.enable()
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        total = int(lengths.sum())
+        total = len(flat)
         if self.used + total > len(self.flat):
             self.flat = np.concatenate([self.flat[: self.used], np.zeros(max(total, self.used) + (1 << 16), np.int32)])
-        self.flat[self.used : self.used + total] = np.fromiter(chain.from_iterable(ids), np.int32, total)
+        self.flat[self.used : self.used + total] = flat
         self.starts = np.concatenate([self.starts, self.used + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.used += total
