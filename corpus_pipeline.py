@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scan_catalog.llm.near_text import keep_one_of_each_group
-from scan_catalog.llm.packing import pack_documents
+from scan_catalog.llm.packing import pack_tokens
 from scan_catalog.llm.quality import keep_good_documents
 from scan_catalog.llm.secrets import mask_secrets
 from scan_catalog.llm.storage import saved
@@ -21,12 +21,12 @@ STAGES = [
     ("quality rules", keep_good_documents),
     ("near duplicates", keep_one_of_each_group),
     ("secrets", mask_secrets),
-    ("packing", pack_documents),
+    ("packing", pack_tokens),
 ]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the whole document table; returns the packed pieces."""
+    """All stages over the whole document table; returns the packed pieces with their token ids."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))

@@ -186,6 +186,17 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return pack_pieces(pieces)
 
 
+def pack_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Like ``pack_documents``, with the token ids of each piece in ``ids``: the training data itself.
+
+    Only keys and lengths are packed; the ids stay in the saved pieces until their places are known.
+    """
+    cut = cut_documents(docs.select("doc_id", "text"), with_ids=True)
+    pieces = saved(cut.withColumn("_key", F.monotonically_increasing_id()), "pieces")
+    places = saved(pack_pieces(pieces.select("_key", "length")).drop("length"), "places")
+    return pieces.join(places, "_key").drop("_key")
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The packing of the whole document table."""
     return pack_documents(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"), tables_dir)
