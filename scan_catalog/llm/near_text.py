@@ -271,6 +271,6 @@ def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without those that are near duplicates of a document of smaller id."""
-    gone = near_groups(docs).where("doc_id IS NOT NULL AND NOT kept").select("doc_id").distinct()
+    """``docs`` without those that share four fifths of their shingles with a document of smaller id, directly or through others."""
+    gone = near_groups(docs, JoinSettings(percent=80)).where("doc_id IS NOT NULL AND NOT kept").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
