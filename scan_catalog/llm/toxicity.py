@@ -27,8 +27,14 @@ QUOTES = "\"'“”„«»‘’"
 REPORTING = frozenset("said says called calls term word words quote quoted phrase insult slur means".split())
 SHORTEST, LONGEST = 4, 10
 EXACT, MISSPELLED = 1, 2
-#: Prior mean of the intercept and of one open, misspelled and quoted hit.
-PRIOR = np.array([-4.0, 8.0, 3.5, 2.5])
+#: Ordinary words one letter from a general term. No word that begins like one of them is taken for a misspelled term.
+ORDINARY_WORDS = frozenset(
+    "batch birch botch bustard butch clon crown idiom laser loner looser lose lover lower moon moran mormon morn moro morton "
+    "regard reward thrash trish vermis where whole whorl whose wore".split()
+)
+#: Prior mean of the intercept and of one open, misspelled and quoted hit. Many clean texts pull the intercept below -6,
+#: and one open or misspelled hit must still outweigh it.
+PRIOR = np.array([-4.0, 8.0, 8.0, 2.5])
 
 
 class FuzzyLexicon:
@@ -36,10 +42,12 @@ class FuzzyLexicon:
 
     A state is a set of (trie node, edits so far). A word that begins with a term is an
     exact hit; a whole word one edit away from a term of at least five letters is a
-    misspelled one, if the first letter is right.
+    misspelled one, if the first letter is right and the word does not begin with one of
+    ``ordinary``.
     """
 
-    def __init__(self, terms: list[str], exact_only: frozenset[str] = frozenset()):
+    def __init__(self, terms: list[str], exact_only: frozenset[str] = frozenset(), ordinary: frozenset[str] = frozenset()):
+        self.ordinary = ordinary
         self.children: list[dict[str, int]] = [{}]
         self.ends: list[int] = [0]
         for term in terms:
@@ -89,7 +97,9 @@ class FuzzyLexicon:
                 return EXACT
         # The last letter of a term may be missing.
         missing = any(not e and any(self.ends[c] == MISSPELLED for c in self.children[n].values()) for n, e in state[2])
-        return MISSPELLED if len(word) >= 4 and (state[1] or missing) else 0
+        if len(word) < 4 or not (state[1] or missing):
+            return 0
+        return 0 if any(word[:k] in self.ordinary for k in range(4, len(word) + 1)) else MISSPELLED
 
 
 class WordKinds(dict):
@@ -165,9 +175,10 @@ class ToxicityModel:
     terms: list[str]
     exact_only: frozenset[str]
     weights: np.ndarray
+    ordinary: frozenset[str] = ORDINARY_WORDS
 
     def start(self) -> WordKinds:
-        return WordKinds(FuzzyLexicon(self.terms, self.exact_only))
+        return WordKinds(FuzzyLexicon(self.terms, self.exact_only, self.ordinary))
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.weights[0] + np.log2(1 + counts) @ self.weights[1:])))
@@ -180,10 +191,12 @@ def fit_toxicity(texts: list[str], labels: list[int], prior_weight: float = 1.0)
     contradicted = {t for t in GENERAL_TERMS if sum(any(w.startswith(t) for w in ws) for ws in clean) > 0.002 * len(clean) + 1}
     learned = learn_terms(toxic, clean)
     terms = sorted({*learned, *(t for t in GENERAL_TERMS if t not in contradicted)})
-    # A term whose misspellings are words of clean texts is matched exactly.
+    # A learned term whose misspellings are words of clean texts is matched exactly; near a general term only those words are spared.
     usual = set().union(*clean) if clean else set()
-    exact_only = frozenset(t for t in terms if any(map(lambda w, k=FuzzyLexicon([t]).kind: k(w) == MISSPELLED, usual)))
-    model = ToxicityModel(terms, exact_only, PRIOR.copy())
+    near = {t: {w for w in usual if kind(w) == MISSPELLED} for t in terms for kind in [FuzzyLexicon([t]).kind]}
+    exact_only = frozenset(t for t in terms if near[t] and t not in GENERAL_TERMS)
+    ordinary = ORDINARY_WORDS.union(*(near[t] for t in terms if t in GENERAL_TERMS))
+    model = ToxicityModel(terms, exact_only, PRIOR.copy(), ordinary)
     if texts:
         kinds = model.start()
         x = np.log2(1 + np.array([hit_counts(t, kinds) for t in texts], float))
