@@ -25,7 +25,11 @@ GENERAL_TERMS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "worthles
                  "imbecile", "vermin", "bastard", "asshole", "bitch", "fuck", "retard", "slut", "whore")
 QUOTES = "\"'“”„«»‘’"
 REPORTING = frozenset("said says called calls term word words quote quoted phrase insult slur means".split())
-SHORTEST, LONGEST = 4, 10
+SHORTEST, LONGEST, LONG = 4, 10, 8
+#: English endings, as the general terms are English.
+ENDINGS = ("s", "es", "ed", "er", "ers", "ing", "ish", "ic", "ity", "ly", "y", "ness")
+#: The trie node of words that began with a misspelled long term.
+BEGUN = 1
 EXACT, MISSPELLED = 1, 2
 #: Ordinary words one letter from a general term. No word that begins like one of them is taken for a misspelled term.
 ORDINARY_WORDS = frozenset(
@@ -41,15 +45,19 @@ class FuzzyLexicon:
     """Intersection of the lexicon's trie with the Levenshtein automaton, determinised on demand.
 
     A state is a set of (trie node, edits so far). A word that begins with a term is an
-    exact hit; a whole word one edit away from a term of at least five letters is a
-    misspelled one, if the first letter is right and the word does not begin with one of
-    ``ordinary``.
+    exact hit; a word one edit away from a term of at least five letters is a misspelled
+    one, if the first letter is right and the word does not begin with one of
+    ``ordinary``. An English ending may follow a misspelled general term, and anything at
+    all a misspelled term of ``LONG`` letters or more.
     """
 
     def __init__(self, terms: list[str], exact_only: frozenset[str] = frozenset(), ordinary: frozenset[str] = frozenset()):
         self.ordinary = ordinary
-        self.children: list[dict[str, int]] = [{}]
-        self.ends: list[int] = [0]
+        self.children: list[dict[str, int]] = [{}, {}]
+        self.ends: list[int] = [0, MISSPELLED]
+        self.long: set[int] = set()
+        general = [t for t in terms if t in GENERAL_TERMS]
+        self.stems = self if len(general) == len(terms) else FuzzyLexicon(general, exact_only)
         for term in terms:
             node = 0
             for c in term:
@@ -59,6 +67,8 @@ class FuzzyLexicon:
                     self.ends.append(0)
                 node = self.children[node][c]
             self.ends[node] = EXACT if len(term) < 5 or term in exact_only else MISSPELLED
+            if len(term) >= LONG and self.ends[node] == MISSPELLED:
+                self.long.add(node)
         self.start = self._state(frozenset({(0, 0)}))
 
     def _state(self, pairs: frozenset) -> dict:
@@ -79,6 +89,8 @@ class FuzzyLexicon:
                     pairs.add((other, 1))  # a wrong letter
                     if letter in self.children[other]:
                         pairs.add((self.children[other][letter], 1))  # a letter left out
+        if any(edits and node in self.long for node, edits in pairs) or (BEGUN, 1) in state[2]:
+            pairs.add((BEGUN, 1))
         known = self.__dict__.setdefault("known", {})
         key = frozenset(pairs)
         if key and key not in known:
@@ -86,8 +98,8 @@ class FuzzyLexicon:
         state[letter] = known.get(key)
         return state[letter]
 
-    def kind(self, word: str) -> int:
-        """EXACT, MISSPELLED or 0."""
+    def _whole(self, word: str) -> int:
+        """The kind of a word without regard to endings and ordinary words."""
         state = self.start
         for letter in word:
             state = state[letter] if letter in state else self._move(state, letter)
@@ -97,9 +109,16 @@ class FuzzyLexicon:
                 return EXACT
         # The last letter of a term may be missing.
         missing = any(not e and any(self.ends[c] == MISSPELLED for c in self.children[n].values()) for n, e in state[2])
-        if len(word) < 4 or not (state[1] or missing):
+        return MISSPELLED if len(word) >= 4 and (state[1] or missing) else 0
+
+    def kind(self, word: str) -> int:
+        """EXACT, MISSPELLED or 0."""
+        kind = self._whole(word)
+        if not kind and word.endswith(ENDINGS):
+            kind = max(self.stems._whole(word[: -len(e)]) for e in ENDINGS if word.endswith(e))
+        if kind == MISSPELLED and any(word[:k] in self.ordinary for k in range(4, len(word) + 1)):
             return 0
-        return 0 if any(word[:k] in self.ordinary for k in range(4, len(word) + 1)) else MISSPELLED
+        return kind
 
 
 class WordKinds(dict):
