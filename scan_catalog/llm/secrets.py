@@ -9,6 +9,7 @@ overlap. Matches of different rules may.
 from __future__ import annotations
 
 import hashlib
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,25 +25,33 @@ class Rule:
     """A match counts if it has ``least`` bytes, or, with ``assigns``, if the value behind its separator has them.
 
     Long runs are asked for here and not as ``{40,}`` in the pattern: overlapping
-    counted runs would multiply the states of the automaton.
+    counted runs would multiply the states of the automaton. For the same reason ``rest``,
+    a plain expression that must follow a match and belongs to it, stands apart.
     """
 
     kind: str
     pattern: str
     least: int = 0
     assigns: bool = False
+    rest: str = ""
 
 
+#: What follows BEGIN in a private key, to its last line. Where that is missing, the lines of key text after the first.
+PRIVATE_KEY = (
+    r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:\\r|\\n|\s)+[A-Za-z0-9+/=]{24,})*)"
+)
 #: The first three are general; the others are published formats of access tokens and keys.
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=\-]+""", 12, True),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ", rest=PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9\-]+", 15),
     Rule("google", r"AIza[A-Za-z0-9_\-]+", 39),
     Rule("jwt", r"eyJ[A-Za-z0-9_\-]+\.eyJ[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+", 40),
+    Rule("secret_key", r"secret_access_key|SECRET_ACCESS_KEY|[sS]ecretAccessKey", rest=r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=\-]{12,}"""),
 )
 SPAN = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])
 
@@ -53,6 +62,7 @@ class Scanner:
     def __init__(self, rules: tuple[Rule, ...]):
         trees = [parse(r.pattern, ignore_case=r.assigns) for r in rules]
         self.rules = rules
+        self.rests = [re.compile(r.rest.encode()) for r in rules]
         self.all = compile_rules(trees, anywhere=True)[0]
         self.forward = [compile_rules([t], anywhere=False)[0] for t in trees]
         self.backward = [compile_rules([turned(t)], anywhere=False)[0] for t in trees]
@@ -95,8 +105,9 @@ class Scanner:
                 for rule in row[256]:
                     if i >= free[rule] and (match := self._match(rule, data, i, free[rule])):
                         free[rule] = match[1]
-                        if self._counts(rule, data, *match):
-                            found.append((rule, *match))
+                        if self._counts(rule, data, *match) and (rest := self.rests[rule].match(data, match[1])):
+                            free[rule] = rest.end()
+                            found.append((rule, match[0], rest.end()))
         return sorted(found, key=lambda m: (m[1], m[0]))
 
 
