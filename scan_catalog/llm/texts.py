@@ -8,6 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -28,19 +29,35 @@ def held(make: Callable, *arguments):
     return _held[key]
 
 
-def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """Consecutive rows of a batch with their texts, each slice of about SLICE_BYTES or one long text."""
-    lengths = np.nan_to_num(pa.compute.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
+def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch, each slice with texts of about SLICE_BYTES or one long text."""
+    lengths = np.nan_to_num(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
     ends = np.cumsum(lengths)
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
-        part = batch.slice(start, stop - start)
-        yield part, part.column(column).to_pylist()
+        yield batch.slice(start, stop - start)
         start = stop
 
 
+def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Like ``slices``, each with its texts as a list."""
+    for part in slices(batch, column):
+        yield part, part.column(column).to_pylist()
+
+
+def split_texts(texts: pa.Array, split: Callable[[pa.Array], pa.Array]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of all texts, the number of each word in order, and how many words each text has.
+
+    ``split`` gives one list of strings for each text. A NULL text has no words.
+    """
+    words = split(texts)
+    coded = words.flatten().dictionary_encode()
+    counts = np.nan_to_num(pc.list_value_length(words).to_numpy(zero_copy_only=False)).astype(np.int64)
+    return coded.dictionary, coded.indices.to_numpy(), counts
+
+
 def with_text_fields(
     df: DataFrame, text: str, out: str, fields: StructType, start: Callable[[], Callable[[list[str | None]], dict]]
 ) -> DataFrame:
