@@ -58,6 +58,31 @@ def split_texts(texts: pa.Array, split: Callable[[pa.Array], pa.Array]) -> tuple
     return coded.dictionary, coded.indices.to_numpy(), counts
 
 
+#: Bytes that may follow a space where a text is cut: no white space, nor the first byte of such a character.
+AFTER_CUT = np.array([b not in {*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3} for b in range(256)])
+
+
+def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Like ``split_texts``, cutting in front of spaces and leaving out no byte.
+
+    A byte-level tokeniser never joins text across a space with a letter, digit or mark
+    behind it, so the parts can be encoded one by one; white space in a row stays whole.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, buffer = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(buffer, np.uint8)[: offsets[-1]] if buffer else np.zeros(0, np.uint8)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-2] = (data[:-1] == 32) & AFTER_CUT[data[1:]]
+    cut[offsets[1:][offsets[1:] > 0] - 1] = False  # what follows a text's last byte is another text
+    cut[offsets] = True
+    cut[: offsets[0]] = False
+    ends = np.flatnonzero(cut)
+    parts = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), buffer or pa.py_buffer(b"")])
+    coded = parts.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), np.diff(np.searchsorted(ends, offsets))
+
+
 def with_text_fields(
     df: DataFrame, text: str, out: str, fields: StructType, start: Callable[[], Callable[[list[str | None]], dict]]
 ) -> DataFrame:
