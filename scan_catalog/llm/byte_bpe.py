@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from scan_catalog.llm.texts import TokenTable, flat_ids, held, per_text, with_text_fields
+from scan_catalog.llm.texts import TokenTable, flat_ids, held, per_text, split_parts, with_text_fields
 
 #: The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -153,11 +153,11 @@ class ByteBpe:
             self.tokens[rank] = token
         self.pairs = pair_table(self.ranks)
         self.split = regex.compile(SPLIT).findall
-        self.two_spaces = regex.compile(r"\s\s").search
-        self.table = TokenTable(lambda chunks: flat_ids(self._encode_chunks(chunks)))
+        self.table = TokenTable(lambda parts: flat_ids(self._encode_parts(parts)))
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[list[int]]:
-        parts = [self.split((c[1:] if c[:1] == b" " else b" " + c).decode()) for c in chunks]
+    def _encode_parts(self, texts: list[bytes]) -> list[list[int]]:
+        """Token ids of parts of texts; most are one match of the split pattern each."""
+        parts = [self.split(t.decode()) for t in texts]
         ids = {p: None for part in parts for p in part}
         known = {p: self.ranks.get(p.encode()) for p in ids}
         new = [p for p, rank in known.items() if rank is None]
@@ -165,26 +165,12 @@ class ByteBpe:
         ids.update(zip(new, merge([p.encode() for p in new], self.ranks, self.pairs), strict=True))
         return [ids[part[0]] if len(part) == 1 else [i for p in part for i in ids[p]] for part in parts]
 
-    def _chunks(self, text: str) -> list[bytes]:
-        """Parts that the split pattern never reaches across.
-
-        Without two white-space characters in a row, every single space starts such a
-        part; it is left out. A part that is meant as it stands carries a space in front.
-        """
-        if not text:
-            return []
-        if self.two_spaces(text):
-            return [b" " + p.encode() for p in self.split(text)]
-        chunks = text.encode().split(b" ")
-        chunks[0] = b" " + chunks[0]
-        return chunks
-
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in order, and the number of ids of each text."""
-        chunks = [self._chunks(t or "") for t in texts]
-        ids, sizes = self.table.tokens(self.table.numbers([c for own in chunks for c in own]))
+        parts, codes, counts = split_parts(pa.array(texts, pa.large_string()))
+        ids, sizes = self.table.tokens(self.table.numbers(parts.to_pylist())[codes])
         self.table.rest()
-        return ids, per_text(sizes, np.array([len(c) for c in chunks]))
+        return ids, per_text(sizes, counts)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

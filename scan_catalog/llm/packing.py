@@ -14,7 +14,6 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
-from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from scan_catalog.llm.storage import saved
-from scan_catalog.llm.texts import TokenTable, flat_ids, held, per_text, text_slices
+from scan_catalog.llm.texts import TokenTable, flat_ids, held, per_text, slices, split_parts
 
 END_OF_DOCUMENT = 1
 PIECE_FIELDS = [StructField("piece", IntegerType()), *[StructField(n, LongType()) for n in ("start", "length", "ids_crc32")]]
@@ -42,7 +41,15 @@ class Capacity:
     rule: str = "residual"
 
 
-MARKS = ".,;:!?$&*#%"
+def closed_runs(part: str) -> int:
+    """How many closed runs of tokens a part has; -1 where only the tokeniser can tell."""
+    if part.isalpha():
+        return 1
+    if not part:
+        return 0
+    if not part.isascii() or "'" in part or len(part.split()) > 1:
+        return -1
+    return len(part) if part.isdigit() else -1 if any(map(str.isalnum, part)) else 1
 
 
 def load_tokenizer(path: str) -> TokenTable:
@@ -58,20 +65,19 @@ def load_tokenizer(path: str) -> TokenTable:
     def batch(words: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Letters, and marks after them, are one closed run of tokens each, so one call encodes all such words."""
-        texts = b" ".join(words).decode().split(" ")
-        bare = [t.rstrip(MARKS) for t in texts]
-        plain = np.fromiter(map(str.isalpha, bare), bool, len(bare))
-        runs = 1 + np.fromiter(map(ne, texts, bare), np.int64, len(bare))[plain]
+    def encode(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A run of letters, a digit and a run of marks are one closed run of tokens each, so one call encodes them all."""
+        texts = [p.strip().decode() for p in parts]
+        runs = np.fromiter(map(closed_runs, texts), np.int64, len(texts))
+        plain = runs >= 0
         ids = np.array(batch([" ".join(compress(texts, plain))])[0], np.int32)
-        ends = np.flatnonzero(closes[ids]) + 1
-        if len(ends) != runs.sum():  # some letters turn into a letter and an accent in lower case
+        ends = np.concatenate([[0], np.flatnonzero(closes[ids]) + 1])
+        runs = runs[plain]
+        if len(ends) != runs.sum() + 1:  # some letters turn into a letter and an accent in lower case
             return flat_ids(batch(texts))
-        ends = ends[np.cumsum(runs) - 1]
         others, sizes = flat_ids(batch(list(compress(texts, ~plain))))
         lengths = np.empty(len(texts), np.int64)
-        lengths[plain], lengths[~plain] = np.diff(ends, prepend=0), sizes
+        lengths[plain], lengths[~plain] = np.diff(ends[np.cumsum(runs)], prepend=0), sizes
         of_plain = np.repeat(plain, lengths)
         flat = np.empty(len(of_plain), np.int32)
         flat[of_plain], flat[~of_plain] = ids, others
@@ -97,24 +103,26 @@ def cut_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = held(load_tokenizer, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for batch in batches:
-            for part, texts in text_slices(batch, 0):
-                words = [(t or "").encode().split() for t in texts]
-                counts = np.array([len(w) for w in words])
-                tokens, sizes = table.tokens(table.numbers([w for ws in words for w in ws]))
-                ends = np.cumsum(per_text(sizes, counts))
-                rows, made, begin = [], {f.name: [] for f in fields}, 0
-                for row, end in enumerate(ends):
-                    ids = np.append(tokens[begin:end], END_OF_DOCUMENT).astype("<u4")
-                    begin = end
-                    for piece, start in enumerate(range(0, len(ids), length)):
-                        own = ids[start : start + length]
-                        rows.append(row)
-                        for name, value in zip(made, (piece, start, len(own), zlib.crc32(own.tobytes()), own), strict=False):
-                            made[name].append(value)
+            for part in slices(batch, 0):
+                words, codes, counts = split_parts(part.column(0))
+                tokens, sizes = table.tokens(table.numbers(words.to_pylist())[codes])
                 table.rest()
+                lengths = per_text(sizes, counts) + 1
+                ids = np.insert(tokens, np.cumsum(lengths - 1), END_OF_DOCUMENT).astype("<u4")
+                n_pieces = -(-lengths // length)
+                rows = np.repeat(np.arange(len(lengths)), n_pieces)
+                piece = np.arange(len(rows)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
+                start = piece * length
+                size = np.minimum(lengths[rows] - start, length)
+                ends = np.cumsum(size)
+                data = memoryview(ids).cast("B")
+                sums = [zlib.crc32(data[4 * (end - n) : 4 * end]) for n, end in zip(size.tolist(), ends.tolist(), strict=True)]
+                made = {"piece": pa.array(piece, pa.int32()), "start": start, "length": size, "ids_crc32": sums}
+                if with_ids:
+                    offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+                    made["ids"] = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
                 others = part.take(pa.array(rows)).columns[1:]
-                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-                columns = [pa.array(v, k) for v, k in zip(made.values(), kinds, strict=False)]
+                columns = [v if isinstance(v, pa.Array) else pa.array(v, pa.int64()) for v in made.values()]
                 yield pa.RecordBatch.from_arrays([*others, *columns], names=[*part.schema.names[1:], *made])
 
     return df.mapInArrow(run, StructType([*df.schema.fields[1:], *fields]))

@@ -60,25 +60,35 @@ def split_texts(texts: pa.Array, split: Callable[[pa.Array], pa.Array]) -> tuple
 
 #: Bytes that may follow a space where a text is cut: no white space, nor the first byte of such a character.
 AFTER_CUT = np.array([b not in {*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3} for b in range(256)])
+#: ASCII letters 1, digits 2, marks 4. An apostrophe may belong to the letters behind it, so it counts as none of them.
+KINDS = np.array([0 if b > 126 or b < 33 or b == 39 else 1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 4 for b in range(256)], np.uint8)
 
 
-def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Like ``split_texts``, cutting in front of spaces and leaving out no byte.
+def split_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Like ``split_texts``, cutting texts where their tokenisers do and leaving out no byte.
 
-    A byte-level tokeniser never joins text across a space with a letter, digit or mark
-    behind it, so the parts can be encoded one by one; white space in a row stays whole.
+    The tokenisers used here never join letters, digits and marks, nor anything across a
+    space with one of them behind it, so the parts can be encoded one by one. A part has at
+    most one space in front; white space in a row stays whole.
     """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, buffer = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(buffer, np.uint8)[: offsets[-1]] if buffer else np.zeros(0, np.uint8)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == 32) & AFTER_CUT[data[1:]]
-    cut[offsets[1:][offsets[1:] > 0] - 1] = False  # what follows a text's last byte is another text
+    begin = int(offsets[0])
+    data = np.frombuffer(buffer, np.uint8)[begin : offsets[-1]] if buffer else np.zeros(0, np.uint8)
+    offsets = offsets - begin
+    kinds = KINDS[data]
+    cut = np.ones(len(data) + 1, bool)
+    cut[1:-2] = (data[1:-1] == 32) & AFTER_CUT[data[2:]]
+    cut[-2:-1] = False
+    cut[1:-1] |= (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
+    lone = np.flatnonzero((data[1:-1] > 8) & (data[1:-1] < 14) & (kinds[:-2] > 0) & (kinds[2:] > 0)) + 1  # such as one line end
+    cut[lone] = cut[lone + 1] = True
+    closing = offsets[1:][offsets[1:] > 0] - 1
+    cut[closing[data[closing] == 32]] = False  # what follows a text's last byte is another text
     cut[offsets] = True
-    cut[: offsets[0]] = False
     ends = np.flatnonzero(cut)
-    parts = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), buffer or pa.py_buffer(b"")])
+    parts = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
     coded = parts.dictionary_encode()
     return coded.dictionary, coded.indices.to_numpy(), np.diff(np.searchsorted(ends, offsets))
 

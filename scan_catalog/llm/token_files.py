@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scan_catalog.llm.storage import saved, shared_path
-from scan_catalog.llm.texts import TokenTable, flat_ids, held, per_text, slices, split_at_spaces
+from scan_catalog.llm.texts import TokenTable, flat_ids, held, per_text, slices, split_parts
 from scan_catalog.sources.tree import resolve
 
 MAGIC = b"PFORIDS1"
@@ -180,7 +180,7 @@ def load_byte_tokenizer(path: str) -> TokenTable:
         flat, lengths = flat_ids(others)
         if not joined:
             return flat, lengths
-        ids = np.array(tokenizer.encode("".join(joined), add_special_tokens=False).ids, np.int32)
+        ids = np.array(tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, np.int32)
         ends = np.cumsum([len(p) for p, s in zip(parts, spaced, strict=True) if s])
         sizes = np.empty(len(parts), np.int64)
         sizes[spaced], sizes[~spaced] = np.diff(np.searchsorted(np.cumsum(n_bytes[ids]), ends) + 1, prepend=0), lengths
@@ -212,7 +212,7 @@ def write_token_files(docs: DataFrame, folder: str, text: str = "text", key: str
                 if writer is None:
                     filesystem.create_dir(base, recursive=True)
                     writer = TokenFileWriter(filesystem.open_output_stream(f"{base}/{name}"))
-                words, codes, counts = split_at_spaces(rows.column(1))
+                words, codes, counts = split_parts(rows.column(1))
                 ids, sizes = table.tokens(table.numbers(words.to_pylist())[codes])
                 table.rest()
                 lengths = per_text(sizes, counts)

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from scan_catalog.llm import token_files
-from scan_catalog.llm.texts import per_text, split_at_spaces
+from scan_catalog.llm.texts import per_text, split_parts
 
 ODD_TEXTS = [None, "", " ", "a  b", "a   b ", "a \n b", " a ", "é  漢字 “hi”   z", "a\x1c b", "don't <|endoftext|> stop", "x" * 50_000, "a\x85 \x85b"]
 
@@ -70,7 +70,7 @@ def test_texts_encoded_in_parts_have_the_ids_of_whole_texts(tokenizer):
     pieces = [" ", " ", "  ", "\n", "\t", "a", "é", "“", " ", "1", ".", "'s", "漢", "\x0b", "　"]
     texts = ODD_TEXTS + ["".join(pick.choices(pieces, k=pick.randrange(40))) for _ in range(2000)]
     table = token_files.load_byte_tokenizer(path())
-    words, codes, counts = split_at_spaces(pa.array(["in front", *texts, "behind"])[1:-1])
+    words, codes, counts = split_parts(pa.array(["in front", *texts, "behind"])[1:-1])
     ids, sizes = table.tokens(table.numbers(words.to_pylist())[codes])
     ends = np.cumsum(per_text(sizes, counts))
     for text, own in zip(texts, np.split(ids, ends[:-1]), strict=True):
