@@ -64,8 +64,8 @@ def duplicate_inventory_keys(listing: DataFrame) -> DataFrame:
     )
 
 
-def staging_by_key(staging: DataFrame) -> DataFrame:
-    """One row per non-NULL staging key; the plan raises if a key is held by two rows.
+def staging_by_key(staging: DataFrame, *more: str) -> DataFrame:
+    """One row per non-NULL staging key, with the columns ``more``; the plan raises if a key is held by two rows.
 
     The check runs inside the query (``raise_error``), so nothing downstream is
     written when it fires.
@@ -76,6 +76,7 @@ def staging_by_key(staging: DataFrame) -> DataFrame:
         F.first("full_name").alias("full_name"),
         F.first("file_name").alias("file_name"),
         F.first("last_write_time").alias("last_write_time"),
+        *[F.first(c).alias(c) for c in more],
     )
     guard = F.when(
         F.col("__n") > 1,
@@ -104,10 +105,11 @@ def _changes(date_modified: Column, last_write_time: Column) -> Column:
     return date_modified.isNotNull() & last_write_time.isNotNull() & (date_modified != last_write_time)
 
 
-def merge_catalog(catalog: DataFrame, staging: DataFrame) -> DataFrame:
+def merge_catalog(catalog: DataFrame, staging: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Upsert ``staging`` into ``catalog``: update changed times, insert new paths, delete nothing.
 
-    Returns the new catalog (``image, file_name, date_modified, document_name``).
+    Returns the new catalog (``image, file_name, date_modified, document_name``), with
+    the columns ``carried`` of the old one, which are NULL for inserted rows.
     Staging keys must be unique; the query fails otherwise. Running the merge
     again on its own output with the same staging changes nothing.
 
@@ -125,7 +127,7 @@ def merge_catalog(catalog: DataFrame, staging: DataFrame) -> DataFrame:
         F.lit(True).alias("__staged"),
     )
     named = catalog.where(F.col("image").isNotNull()).select(
-        *CATALOG_COLUMNS, text_key("image").alias("__key"), F.lit(True).alias("__in_catalog")
+        *CATALOG_COLUMNS, *carried, text_key("image").alias("__key"), F.lit(True).alias("__in_catalog")
     )
     both = named.join(staged, "__key", "full_outer")
     in_catalog = F.col("__in_catalog").isNotNull()
@@ -137,17 +139,42 @@ def merge_catalog(catalog: DataFrame, staging: DataFrame) -> DataFrame:
         .otherwise(F.col("date_modified"))
         .alias("date_modified"),
         F.when(in_catalog, F.col("document_name")).alias("document_name"),
+        *carried,
     )
-    pathless_catalog = catalog.where(F.col("image").isNull()).select(*CATALOG_COLUMNS)
+    pathless_catalog = catalog.where(F.col("image").isNull()).select(*CATALOG_COLUMNS, *carried)
     pathless_staging = staging.where(F.col("full_name").isNull()).select(
         F.col("full_name").alias("image"),
         "file_name",
         F.col("last_write_time").alias("date_modified"),
         F.lit(None).cast("string").alias("document_name"),
     )
-    return merged.unionByName(pathless_catalog).unionByName(pathless_staging)
+    return merged.unionByName(pathless_catalog).unionByName(pathless_staging, allowMissingColumns=True)
 
 
+def catalog_changes(catalog: DataFrame, staging: DataFrame) -> DataFrame:
+    """What ``merge_catalog`` would insert or update, without the rows that it leaves as they are.
+
+    ``change`` (``insert`` or ``update``), ``image, file_name, document_name`` as the catalog
+    stores them, and the times ``date_before`` and ``date_after``. Repeated catalog rows give a
+    row each. Staging keys must be unique; the query fails otherwise.
+    """
+    staged = staging_by_key(staging).select("__key", *[F.col(c).alias(f"__s_{c}") for c in ("full_name", "file_name", "last_write_time")])
+    named = catalog.where(F.col("image").isNotNull()).select(*CATALOG_COLUMNS, text_key("image").alias("__key"))
+    pathless = staging.where(F.col("full_name").isNull()).select(
+        F.lit(None).cast("string").alias("__key"), *[F.col(c).alias(f"__s_{c}") for c in ("full_name", "file_name", "last_write_time")]
+    )
+    both = named.join(staged, "__key", "right").unionByName(pathless, allowMissingColumns=True)
+    new = F.col("image").isNull()
+    changed = both.where(new | _changes(F.col("date_modified"), F.col("__s_last_write_time")))
+    return changed.select(
+        F.when(new, "insert").otherwise("update").alias("change"),
+        F.when(new, F.col("__s_full_name")).otherwise(F.col("image")).alias("image"),
+        F.when(new, F.col("__s_file_name")).otherwise(F.col("file_name")).alias("file_name"),
+        "document_name",
+        F.col("date_modified").alias("date_before"),
+        F.col("__s_last_write_time").alias("date_after"),
+    )
+
 def new_files(catalog: DataFrame, staging: DataFrame) -> DataFrame:
     """Staging rows whose path key no catalog row holds; repeated staging rows stay repeated."""
     catalog_keys = catalog.where(F.col("image").isNotNull()).select(text_key("image").alias("__key")).distinct()

@@ -3,13 +3,15 @@
 Rows may arrive in any order and batch split, late, or more than once. For
 each path key only the rows of the greatest ``load_date`` seen so far count;
 exact repeats count once. Two different rows of one key at one load date are a
-conflict. The distinct rows of all walks are the *staging state*, kept as a
-versioned table in the job's store and folded with each micro-batch, so a
-conflict is found in whatever order its rows arrive.
-
-Each applied batch writes its outputs as versions named by the batch id, so
-a replayed batch is recognised and changes nothing, and progress is kept in
-the stream's checkpoint so a stopped job resumes where it left off.
+conflict. The distinct rows of all walks are the *staging state*, kept in the
+job's store and folded with each micro-batch, so a conflict is found in whatever
+order its rows arrive.
+
+State and outputs are dealt into the same hash buckets by path key. A batch reads
+and writes only the buckets of its own paths, so its cost follows the batch and
+not the catalog. Each applied batch writes its outputs as versions named by the
+batch id, so a replayed batch is recognised and changes nothing, and progress is
+kept in the stream's checkpoint so a stopped job resumes where it left off.
 """
 
 from __future__ import annotations
@@ -26,16 +28,20 @@ from pyspark.sql import types as T
 
 from scan_catalog.defaults import SHARE_ROOT
 from scan_catalog.functions import share_path, text_key
-from scan_catalog.operators.catalog import CATALOG_COLUMNS, LISTING_COLUMNS, merge_catalog, stamp_inventory
+from scan_catalog.operators.catalog import LISTING_COLUMNS, merge_catalog, stamp_inventory
 from scan_catalog.plans._sql import key
+from scan_catalog.sources.buckets import BucketedTable
 from scan_catalog.sources.files import scan_files
 from scan_catalog.sources.storage import fresh_dir
 from scan_catalog.sources.tables import SCHEMAS, Tables
 from scan_catalog.sources.tree import resolve
-from scan_catalog.sources.versions import VersionedTable
 from scan_catalog.streaming._runner import batch_version, run_until_caught_up, table_stream
 
 
+KEYED_LISTING = T.StructType([T.StructField("path_key", T.StringType()), *SCHEMAS["file_listing"].fields])
+STATE = T.StructType([*KEYED_LISTING.fields, T.StructField("current", T.BooleanType()), T.StructField("conflicts", T.LongType())])
+
+
 class ConflictingWalkRows(ValueError):
     """One walk (load date) lists two different rows for one path key."""
 
@@ -70,35 +76,41 @@ class _StagingFold:
     """``foreachBatch`` body shared by the streaming jobs: fold, check, then write outputs."""
 
     def __init__(self, spark: SparkSession, store_root: str, outputs):
-        self.spark = spark
-        self.state = VersionedTable(spark, os.path.join(store_root, "staging_state"))
+        self.state = BucketedTable(spark, os.path.join(store_root, "staging_state"), STATE, F.col("path_key"))
         self.outputs = outputs
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_version(batch_id)
         if self.outputs.already_applied(version):
             return
-        folded = fold_walk_rows(self.state.read(), batch)
-        written = self.state.read(self.state.write(folded, version))
+        # At most as many numbers as there are buckets.
+        touched = [r[0] for r in batch.select(self.state.bucket_of(text_key("full_name"))).distinct().collect()]
+        folded = fold_walk_rows(self.state.read(buckets=touched), batch)
+        written = self.state.read(self.state.write(folded, version, touched), touched)
         if self.outputs.every_walk_counts:
             check_conflicts(written)
-        self.outputs.write(written.where("current").drop("conflicts", "current"), version)
+        self.outputs.write(written.where("current").drop("conflicts", "current"), version, touched)
 
 
 class _CatalogOutput:
-    """Writes the merged catalog as a new version per applied batch; a conflict in any walk stops it."""
+    """Writes the merged catalog as a new version per applied batch; a conflict in any walk stops it.
+
+    The version ``start`` is the catalog before the stream, which every merge begins from.
+    """
 
     every_walk_counts = True
 
     def __init__(self, spark: SparkSession, store_root: str, base_catalog: DataFrame):
-        self.catalog = VersionedTable(spark, os.path.join(store_root, "catalog"))
-        self.base = base_catalog
+        self.catalog = BucketedTable(spark, os.path.join(store_root, "catalog"), SCHEMAS["image_catalog"], text_key("image"))
+        if not self.catalog.versions():
+            self.catalog.write(base_catalog, "start")
 
     def already_applied(self, version: str) -> bool:
         return version in self.catalog.versions()
 
-    def write(self, staging: DataFrame, version: str) -> None:
-        self.catalog.write(merge_catalog(self.base, staging.select(*LISTING_COLUMNS)), version)
+    def write(self, staging: DataFrame, version: str, buckets: list[int]) -> None:
+        merged = merge_catalog(self.catalog.read("start", buckets), staging.select(*LISTING_COLUMNS))
+        self.catalog.write(merged, version, buckets)
 
 
 class _NewFilesOutput:
@@ -110,15 +122,14 @@ class _NewFilesOutput:
     every_walk_counts = False
 
     def __init__(self, spark: SparkSession, store_root: str, catalog: DataFrame):
-        self.feed = VersionedTable(spark, os.path.join(store_root, "new_files"))
+        self.feed = BucketedTable(spark, os.path.join(store_root, "new_files"), KEYED_LISTING, F.col("path_key"))
         self.catalog_keys = catalog.where(F.col("image").isNotNull()).select(text_key("image").alias("path_key")).distinct()
 
     def already_applied(self, version: str) -> bool:
         return version in self.feed.versions()
 
-    def write(self, staging: DataFrame, version: str) -> None:
-        fresh = staging.join(self.catalog_keys, "path_key", "left_anti")
-        self.feed.write(fresh.select("path_key", *LISTING_COLUMNS), version)
+    def write(self, staging: DataFrame, version: str, buckets: list[int]) -> None:
+        self.feed.write(staging.join(self.catalog_keys, "path_key", "left_anti"), version, buckets)
 
 
 def record_walk(
@@ -165,8 +176,7 @@ def sync_stream_job(
     """
     fold = _StagingFold(spark, store_root, _CatalogOutput(spark, store_root, base_catalog))
     run_until_caught_up(listing_stream, store_root, fold)
-    latest = fold.outputs.catalog.read()
-    return latest.select(*CATALOG_COLUMNS) if latest is not None else base_catalog.select(*CATALOG_COLUMNS)
+    return fold.outputs.catalog.read()
 
 
 def sync_stream(spark: SparkSession, tables_dir: str, store_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -204,10 +214,7 @@ def stream_new_files_job(spark: SparkSession, listing_stream: DataFrame, catalog
     if state is not None:
         check_conflicts(state.where("current"))
     latest = fold.outputs.feed.read()
-    if latest is None:
-        empty = T.StructType([T.StructField("path_key", T.StringType()), *SCHEMAS["file_listing"].fields])
-        return spark.createDataFrame([], empty)
-    return latest.select("path_key", *LISTING_COLUMNS)
+    return latest if latest is not None else spark.createDataFrame([], KEYED_LISTING)
 
 
 def stream_new_files(spark: SparkSession, tables_dir: str, store_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
