@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scan_catalog.defaults import PDF_TARGET
 from scan_catalog.operators import archive as A
 from scan_catalog.operators import conversion_log as G
+from scan_catalog.operators.batches import equal_byte_batches
 from scan_catalog.sources.storage import fresh_dir, save
 from scan_catalog.sources.tables import Tables
 
@@ -200,3 +201,18 @@ held AS (SELECT rel_path, min(rel_path) OVER same AS first_path, count(*) OVER s
          FROM files WHERE matched AND octet_length(content) > 0 WINDOW same AS (PARTITION BY content))
 SELECT * FROM held WHERE n_files > 1
 """
+
+
+def conversion_batches(spark: SparkSession, tables_dir: str, machines: int = 8, lists_root: str | None = None) -> DataFrame:
+    """The scans still to be converted, split into work lists of about equal bytes for several machines.
+
+    Of scans with one PDF name only the one that the mirror keeps is listed, so no two machines write
+    the same file. Each machine's list is a folder ``batch=<number>`` under ``lists_root``.
+    """
+    t = Tables(spark, tables_dir)
+    planned = A.plan_files(t.archive_files.drop("content"), t.pdf_outputs)
+    pending = planned.where("not done and role = 'winner'").select("rel_path", "output_path", "size")
+    lists = equal_byte_batches(pending, machines)
+    root = lists_root or fresh_dir(spark, "conversion-batches")
+    lists.write.partitionBy("batch").parquet(root)
+    return spark.read.schema(lists.schema).parquet(root)

@@ -18,6 +18,7 @@ from scan_catalog.functions.fields import calculate_field
 from scan_catalog.operators import catalog as C
 from scan_catalog.operators.links import hyperlinked_surveys as _hyperlinked_surveys
 from scan_catalog.operators.links import link_changes
+from scan_catalog.operators.suggestions import suggest_document_names as _suggest_document_names
 from scan_catalog.plans._sql import ext, key, name, url
 from scan_catalog.sources.files import scan_files
 from scan_catalog.sources.storage import fresh_dir
@@ -291,6 +292,22 @@ def refresh_and_publish(
     return publish_table(published, os.path.join(store, "published"), "hyperlinked_surveys")
 
 
+def suggest_document_names(spark: SparkSession, tables_dir: str, pattern: str = DOCUMENT_NAME_PATTERN) -> DataFrame:
+    """For misspelled document names of images, the survey names that they were probably meant to be."""
+    t = Tables(spark, tables_dir)
+    return _suggest_document_names(t.image_catalog, t.survey_polygons, pattern)
+
+
+SUGGEST_DOCUMENT_NAMES_SQL = f"""
+WITH named AS (SELECT coalesce(document_name, nullif(regexp_extract({name('image')}, '^(CS [0-9]+)', 1), '')) AS n FROM image_catalog),
+i AS (SELECT {key('n')} AS k, count(*) AS c FROM named WHERE n IS NOT NULL GROUP BY 1),
+s AS (SELECT {key('document_name')} AS k, count(*) AS c FROM survey_polygons WHERE document_name IS NOT NULL GROUP BY 1)
+SELECT a.k AS image_key, b.k AS survey_key, a.c AS n_images, b.c AS n_surveys
+FROM (SELECT * FROM i WHERE k NOT IN (SELECT k FROM s)) a JOIN (SELECT * FROM s WHERE k NOT IN (SELECT k FROM i)) b
+  ON damerau_levenshtein(a.k, b.k) = 1
+"""
+
+
 _SLOTS = [f"hyperlink{i}" for i in range(1, LINKS_PER_SURVEY + 1)]
 
 
