@@ -32,7 +32,11 @@ def repeated_window_words(numbers: np.ndarray) -> int:
     """Words inside three-word windows that occur at least twice, their first occurrence included."""
     if len(numbers) < 4:
         return 0
-    windows = (numbers[:-2] << 42) | (numbers[1:-1] << 21) | numbers[2:]
+    if numbers.max() >> 21:  # three such numbers do not fit 64 bits, so pairs of words are numbered first
+        _, pairs = np.unique(numbers[:-1] << 32 | numbers[1:], return_inverse=True)
+        windows = pairs[:-1] << 32 | numbers[2:]
+    else:
+        windows = (numbers[:-2] << 42) | (numbers[1:-1] << 21) | numbers[2:]
     _, which, counts = np.unique(windows, return_inverse=True, return_counts=True)
     again = counts[which] > 1
     if not again.any():
