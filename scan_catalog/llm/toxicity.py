@@ -23,6 +23,8 @@ from scan_catalog.llm.texts import with_text_fields
 #: Common English insults: a start where labels are few. Terms that labels contradict are left out.
 GENERAL_TERMS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "worthless", "pathetic", "disgusting", "clown",
                  "imbecile", "vermin", "bastard", "asshole", "bitch", "fuck", "retard", "slut", "whore")
+#: General terms that more often mean no offence. One of them alone does not make a text toxic, nor does a word like them.
+EVERYDAY_TERMS = ("clown", "loser", "trash")
 QUOTES = "\"'“”„«»‘’"
 REPORTING = frozenset("said says called calls term word words quote quoted phrase insult slur means".split())
 SHORTEST, LONGEST, LONG = 4, 10, 8
@@ -30,22 +32,23 @@ SHORTEST, LONGEST, LONG = 4, 10, 8
 ENDINGS = ("s", "es", "ed", "er", "ers", "ing", "ish", "ic", "ity", "ly", "y", "ness")
 #: The trie node of words that began with a misspelled long term.
 BEGUN = 1
-EXACT, MISSPELLED = 1, 2
+EXACT, MISSPELLED, EVERYDAY = 1, 2, 3
 #: Ordinary words one letter from a general term. No word that begins like one of them is taken for a misspelled term.
 ORDINARY_WORDS = frozenset(
     "batch birch botch bustard butch clon crown idiom laser loner looser lose lover lower moon moran mormon morn moro morton "
     "regard reward thrash trish vermis where whole whorl whose wore".split()
 )
-#: Prior mean of the intercept and of one open, misspelled and quoted hit. Many clean texts pull the intercept below -6,
-#: and one open or misspelled hit must still outweigh it.
-PRIOR = np.array([-4.0, 8.0, 8.0, 2.5])
+#: Prior mean of the intercept and of one open, misspelled, everyday and quoted hit. Many clean texts pull the intercept
+#: below -6, and one open or misspelled hit must still outweigh it.
+PRIOR = np.array([-4.0, 8.0, 8.0, 3.5, 2.5])
 
 
 class FuzzyLexicon:
     """Intersection of the lexicon's trie with the Levenshtein automaton, determinised on demand.
 
-    A state is a set of (trie node, edits so far). A word that begins with a term is an
-    exact hit; a word one edit away from a term of at least five letters is a misspelled
+    A state is a set of (trie node, edits so far); a letter in place of the edits is the
+    one that must follow to complete a swap. A general term, alone or with an English
+    ending, and any word that begins with another term are exact hits; a word one edit away from a term of at least five letters is a misspelled
     one, if the first letter is right and the word does not begin with one of
     ``ordinary``. An English ending may follow a misspelled general term, and anything at
     all a misspelled term of ``LONG`` letters or more.
@@ -56,6 +59,7 @@ class FuzzyLexicon:
         self.children: list[dict[str, int]] = [{}, {}]
         self.ends: list[int] = [0, MISSPELLED]
         self.long: set[int] = set()
+        self.whole: set[int] = set()
         general = [t for t in terms if t in GENERAL_TERMS]
         self.stems = self if len(general) == len(terms) else FuzzyLexicon(general, exact_only)
         for term in terms:
@@ -66,30 +70,37 @@ class FuzzyLexicon:
                     self.children.append({})
                     self.ends.append(0)
                 node = self.children[node][c]
-            self.ends[node] = EXACT if len(term) < 5 or term in exact_only else MISSPELLED
+            self.ends[node] = EXACT if len(term) < 5 or term in exact_only or term in EVERYDAY_TERMS else MISSPELLED
+            if term in GENERAL_TERMS:
+                self.whole.add(node)
             if len(term) >= LONG and self.ends[node] == MISSPELLED:
                 self.long.add(node)
         self.start = self._state(frozenset({(0, 0)}))
 
     def _state(self, pairs: frozenset) -> dict:
         """Moves by letter, filled on demand, with the verdicts of the state under 0 and 1."""
-        open_ends = any(edits == 0 and self.ends[node] for node, edits in pairs)
-        near = any(self.ends[node] == MISSPELLED for node, edits in pairs if edits)
+        open_ends = any(edits == 0 and self.ends[node] and node not in self.whole for node, edits in pairs)
+        near = any(self.ends[node] == MISSPELLED for node, edits in pairs if edits == 1)
         return {0: open_ends, 1: near, 2: pairs}
 
     def _move(self, state: dict, letter: str) -> dict | None:
         pairs = set()
         for node, edits in state[2]:
+            if isinstance(edits, str):
+                if letter == edits:
+                    pairs.add((node, 1))
+                continue
             after = self.children[node]
             if letter in after:
                 pairs.add((after[letter], edits))
             if not edits and node:
                 pairs.add((node, 1))  # a letter too many
-                for other in after.values():
+                for skipped, other in after.items():
                     pairs.add((other, 1))  # a wrong letter
                     if letter in self.children[other]:
                         pairs.add((self.children[other][letter], 1))  # a letter left out
-        if any(edits and node in self.long for node, edits in pairs) or (BEGUN, 1) in state[2]:
+                        pairs.add((self.children[other][letter], skipped))  # or yet to come
+        if any(edits == 1 and node in self.long for node, edits in pairs) or (BEGUN, 1) in state[2]:
             pairs.add((BEGUN, 1))
         known = self.__dict__.setdefault("known", {})
         key = frozenset(pairs)
@@ -107,15 +118,20 @@ class FuzzyLexicon:
                 return 0
             if state[0]:
                 return EXACT
+        if any(edits == 0 and node in self.whole for node, edits in state[2]):
+            return EXACT
         # The last letter of a term may be missing.
-        missing = any(not e and any(self.ends[c] == MISSPELLED for c in self.children[n].values()) for n, e in state[2])
+        missing = any(e == 0 and any(self.ends[c] == MISSPELLED for c in self.children[n].values()) for n, e in state[2])
         return MISSPELLED if len(word) >= 4 and (state[1] or missing) else 0
 
     def kind(self, word: str) -> int:
-        """EXACT, MISSPELLED or 0."""
+        """EXACT, MISSPELLED, EVERYDAY or 0."""
         kind = self._whole(word)
-        if not kind and word.endswith(ENDINGS):
-            kind = max(self.stems._whole(word[: -len(e)]) for e in ENDINGS if word.endswith(e))
+        if kind != EXACT and word.endswith(ENDINGS):
+            stems = {self.stems._whole(word[: -len(e)]) for e in ENDINGS if word.endswith(e)} | {kind}
+            kind = EXACT if EXACT in stems else max(stems)
+        if kind == EXACT and word.startswith(EVERYDAY_TERMS):
+            return EVERYDAY
         if kind == MISSPELLED and any(word[:k] in self.ordinary for k in range(4, len(word) + 1)):
             return 0
         return kind
@@ -134,8 +150,8 @@ class WordKinds(dict):
         return kind
 
 
-def hit_counts(text: str | None, kinds: WordKinds, window: int = 4) -> tuple[int, int, int]:
-    """Open, misspelled and quoted hits of a text.
+def hit_counts(text: str | None, kinds: WordKinds, window: int = 4) -> tuple[int, int, int, int]:
+    """Open, misspelled, everyday and quoted hits of a text.
 
     A hit is quoted if a quotation mark opens within ``window`` words before it (or at
     the word itself) and one closes within as many after it, or if a word of reporting
@@ -144,14 +160,14 @@ def hit_counts(text: str | None, kinds: WordKinds, window: int = 4) -> tuple[int
     words = (text or "").lower().split()
     found = list(map(kinds.__getitem__, words))
     if not any(found):
-        return 0, 0, 0
-    counts = [0, 0, 0]
+        return 0, 0, 0, 0
+    counts = [0, 0, 0, 0]
     for i, kind in enumerate(found):
         if kind:
             opened = any(w[0] in QUOTES for w in words[max(0, i - window) : i + 1])
             closed = any(w.rstrip(".,;:!?")[-1:] in tuple(QUOTES) for w in words[i : i + window + 1])
             reported = i > 0 and words[i - 1].strip(QUOTES + ",:") in REPORTING
-            counts[2 if opened and closed or reported else kind - 1] += 1
+            counts[3 if opened and closed or reported else kind - 1] += 1
     return tuple(counts)
 
 
