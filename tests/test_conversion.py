@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import tempfile
 
 import pytest
 
 from scan_catalog.operators import converters as V
+from scan_catalog.operators.conversion import run_work
 from scan_catalog.plans import conversion as C
+from scan_catalog.sources.files import scan_file_content
 from scan_catalog.sources.tables import SCHEMAS
 
 # Made-up stand-ins for scans.
@@ -312,3 +315,35 @@ def test_retry_defaults_to_magick_then_gdal(spark, tmp_dir):
     assert (a["status"], a["converter"], a["attempts"]) == ("failed", None, 2)
     assert "magick" in a["error"] and "gdal" in a["error"]
     assert (out["T1/c.pdf"]["status"], out["T1/c.pdf"]["converter"]) == ("ok", "copy")
+
+
+SEEKING_TOOL = """
+import sys
+with open(sys.argv[1], "rb") as scan, open(sys.argv[-1], "wb") as pdf:
+    scan.seek(-4, 2)
+    end = scan.read()
+    scan.seek(0)
+    pdf.write(b"%PDF-" + end + scan.read(4) + sys.argv[2].encode())
+"""
+
+
+def test_a_tool_that_seeks_gets_whole_files_and_leaves_none_behind(tmp_dir):
+    """The tool is a stand-in made up for the test."""
+    tool = V.CommandConverter("seeking", ("python", "-c", SEEKING_TOOL, "{input}", "{output}"), {"Title": ("title={}",)})
+    before = set(os.listdir(tempfile.gettempdir()))
+    scan = b"II*\0" + b"x" * 3_000_000 + b"last"
+    assert tool.convert(scan, {"Title": "CS 1"}) == b"%PDF-lastII*\0title=CS 1"
+    left = set(os.listdir(tempfile.gettempdir())) - before
+    assert not [name for name in left if name.startswith("convert-")]
+
+
+def test_a_file_that_cannot_be_read_is_told_from_a_missing_one(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/share/folder.tif")  # a folder where a scan should be
+    rows = [("folder.tif", "pdf/a.pdf", "copy"), ("folder.tif", "pdf/b.pdf", "convert"), ("gone.tif", "pdf/c.pdf", "copy")]
+    work = spark.createDataFrame(rows, "rel_path string, output_path string, action string")
+    done = run_work(work, f"{tmp_dir}/mirror", [V.EMBED], source_root=f"{tmp_dir}/share").collect()
+    errors = {r.output_path: r.error for r in done}
+    assert errors["pdf/a.pdf"].startswith("source could not be read") and errors["pdf/a.pdf"] == errors["pdf/b.pdf"]
+    assert errors["pdf/c.pdf"] == "source content is missing"
+    listed = scan_file_content(work.select("rel_path").distinct(), f"{tmp_dir}/share", with_errors=True).collect()
+    assert len(listed) == 2 and all(r.content is None and r.error for r in listed)
