@@ -28,8 +28,8 @@ class VectorJoin:
     """``part_rows``: rows of a slab that one part holds; two parts at most meet in a task."""
 
     cosine: float = 0.9
-    blocks: int = 8
-    part_rows: int = 10_000
+    blocks: int = 4
+    part_rows: int = 20_000
     seed: int = 3
 
     @property
@@ -74,34 +74,50 @@ def slabs(vectors: DataFrame, join: VectorJoin) -> DataFrame:
     return vectors.mapInArrow(run, StructType([*vectors.schema.fields, *fields]))
 
 
-def links_in_slab(vectors: np.ndarray, guest: np.ndarray, part: np.ndarray, block: int, join: VectorJoin) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows with the wanted cosine that this block is the first to find; no pair of two guests."""
+def sides(guest: np.ndarray, part: np.ndarray, across: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows to compare with each other: residents of the slab among themselves and with guests, never two guests."""
+    if not across:
+        home = np.flatnonzero(~guest)
+        yield home, home
+        yield home, np.flatnonzero(guest)
+        return
+    first = part == part.min()
+    for one, other in ((~guest & first, ~first), (~guest & ~first, guest & first)):
+        yield np.flatnonzero(one), np.flatnonzero(other)
+
+
+def links_in_slab(vectors: np.ndarray, guest: np.ndarray, part: np.ndarray, across: bool, block: int, join: VectorJoin) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows with the wanted cosine that this block is the first to find; ``across``: only pairs of two parts.
+
+    One product of extended coordinates gives minus half the squared distance of two rows.
+    """
     size = vectors.shape[1]
     turned, own, budget = vectors @ join.rotation(size), join.split(size), join.budgets(size)
-    near = turned[:, own[block]].astype(np.float32)
-    norms = (near**2).sum(axis=1)
-    across = part.min() != part.max()
-    left, right = [], []
-    for a in range(0, len(vectors), 2000):
-        for b in range(a, len(vectors), 2000):
-            gap = norms[a : a + 2000, None] + norms[None, b : b + 2000] - 2 * near[a : a + 2000] @ near[b : b + 2000].T
-            i, j = np.nonzero(gap <= budget[block] + 1e-5)
-            i, j = i + a, j + b
-            keep = (i < j) & ~(guest[i] & guest[j])
-            if across:
-                keep &= part[i] != part[j]
-            i, j = i[keep], j[keep]
-            for k in range(0, len(i), 50_000):
-                x, y = i[k : k + 50_000], j[k : k + 50_000]
-                linked = np.einsum("ij,ij->i", vectors[x], vectors[y]) >= join.cosine
-                x, y = x[linked], y[linked]
-                for other in range(block + 1):
-                    found = ((turned[x][:, own[other]] - turned[y][:, own[other]]) ** 2).sum(axis=1) <= budget[other]
-                    keep = found if other == block else ~found
-                    x, y = x[keep], y[keep]
-                left.append(x)
-                right.append(y)
-    return np.concatenate(left or [np.zeros(0, int)]), np.concatenate(right or [np.zeros(0, int)])
+    near = turned[:, own[block]]
+    half, one = (near**2).sum(axis=1, keepdims=True) / 2, np.ones((len(near), 1))
+    rows, columns = np.hstack([near, -half, one]).astype(np.float32), np.hstack([near, one, -half]).astype(np.float32)
+    least = np.float32(-budget[block] / 2 - 1e-5)
+    left, right = [np.zeros(0, int)], [np.zeros(0, int)]
+    for homes, others in sides(guest, part, across):
+        for a in range(0, len(homes), 2000):
+            for b in range(a if homes is others else 0, len(others), 2000):
+                closeness = rows[homes[a : a + 2000]] @ columns[others[b : b + 2000]].T
+                some = np.flatnonzero(closeness.max(axis=1) >= least)
+                i, j = np.nonzero(closeness[some] >= least)
+                i, j = some[i] + a, j + b
+                if homes is others:
+                    i, j = i[i < j], j[i < j]
+                for k in range(0, len(i), 50_000):
+                    x, y = homes[i[k : k + 50_000]], others[j[k : k + 50_000]]
+                    linked = np.einsum("ij,ij->i", vectors[x], vectors[y]) >= join.cosine
+                    x, y = x[linked], y[linked]
+                    for other in range(block + 1):
+                        found = ((turned[x][:, own[other]] - turned[y][:, own[other]]) ** 2).sum(axis=1) <= budget[other]
+                        keep = found if other == block else ~found
+                        x, y = x[keep], y[keep]
+                    left.append(x)
+                    right.append(y)
+    return np.concatenate(left), np.concatenate(right)
 
 
 def linked_vectors(rows: DataFrame, join: VectorJoin) -> DataFrame:
@@ -115,7 +131,8 @@ def linked_vectors(rows: DataFrame, join: VectorJoin) -> DataFrame:
                 own = table.slice(first, end - first)
                 size, block = own.column("size")[0].as_py(), own.column("block")[0].as_py()
                 guest, part = (own.column(c).to_numpy() for c in ("guest", "_part"))
-                x, y = links_in_slab(unit_rows(own.column("vector"), size), guest, part, block, join)
+                across = own.column("_low")[0] != own.column("_high")[0]
+                x, y = links_in_slab(unit_rows(own.column("vector"), size), guest, part, across, block, join)
                 if len(x):
                     counts = np.bincount(np.concatenate([x, y]), minlength=len(guest))
                     some = np.flatnonzero(counts)
