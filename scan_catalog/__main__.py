@@ -79,6 +79,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "missing_sources": archive.missing_sources,
     "conversion_throughput": archive.conversion_throughput,
     "duplicate_scans": archive.duplicate_scans,
+    "near_duplicate_scans": archive.near_duplicate_scans,
     "copy_pdfs": conversion.copy_pdfs,
     "convert_to_pdf": conversion.convert_to_pdf,
     "convert_archive": conversion.convert_archive,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scan_catalog.defaults import PDF_TARGET
 from scan_catalog.operators import archive as A
 from scan_catalog.operators import conversion_log as G
+from scan_catalog.operators import similar_scans as N
 from scan_catalog.operators.batches import equal_byte_batches
 from scan_catalog.sources.storage import fresh_dir, save
 from scan_catalog.sources.tables import Tables
@@ -203,6 +204,20 @@ SELECT * FROM held WHERE n_files > 1
 """
 
 
+def near_duplicate_scans(spark: SparkSession, tables_dir: str, percent: int = 90) -> DataFrame:
+    """Pairs of different scans that share one run of at least ``percent`` of the longer one's bytes.
+
+    Such scans were usually saved again with other metadata. Files of equal content count as one.
+    ``percent`` must be 82 or more. The archive's bytes are read once and each different content is saved.
+    """
+    if percent < 82:
+        raise ValueError("scans can be compared from a common share of 82 percent on")
+    contents = save(N.different_contents(Tables(spark, tables_dir).archive_files), fresh_dir(spark, "scan-contents"))
+    keyed = save(N.keyed_contents(contents, percent), fresh_dir(spark, "scan-keys"))
+    pairs = save(N.candidate_pairs(keyed, percent), fresh_dir(spark, "scan-pairs"))
+    return N.near_duplicate_scans(contents, pairs, percent)
+
+
 def conversion_batches(spark: SparkSession, tables_dir: str, machines: int = 8, lists_root: str | None = None) -> DataFrame:
     """The scans still to be converted, split into work lists of about equal bytes for several machines.
 
