@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from scan_catalog.llm.groups import components, forest, root, tiled, whole_groups
+from scan_catalog.llm.groups import components, forest, tiled, whole_groups
 from scan_catalog.llm.storage import saved
 from scan_catalog.llm.texts import held, with_text_fields
 
@@ -48,6 +48,11 @@ class JoinSettings:
         path = (self.percent / 100) ** self.levels
         return math.ceil(math.log(self.missed) / (self.branches * math.log(1 - path)))
 
+    @property
+    def least_agreement(self) -> int:
+        """Minwise values that two sets must share to be compared in full."""
+        return round((self.percent / 100 - self.slack) * self.positions)
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit numbers."""
@@ -160,7 +165,6 @@ def deeper_nodes(rows: DataFrame, level: int, settings: JoinSettings) -> DataFra
 def similar_in_nodes(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     """Links (a, b) that join the rows of each node whose minwise values and set sizes allow the threshold."""
     keys = ["node", "_low", "_high"]
-    least = round((settings.percent / 100 - settings.slack) * settings.positions)
     schema = StructType([StructField("a", rows.schema["id"].dataType), StructField("b", rows.schema["id"].dataType)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +178,7 @@ def similar_in_nodes(rows: DataFrame, settings: JoinSettings) -> DataFrame:
                 for own in np.array_split(rest, len(rest) // 100_000 + 1):
                     near = 100 * np.minimum(size[own], size[own + step]) >= settings.percent * np.maximum(size[own], size[own + step])
                     own = own[near]
-                    own = own[(values[own] == values[own + step]).sum(axis=1) >= least]
+                    own = own[(values[own] == values[own + step]).sum(axis=1) >= settings.least_agreement]
                     left.append(own)
                     right.append(own + step)
                 step += 1
@@ -204,10 +208,30 @@ def families(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         nodes, level = deeper_nodes(large, level, settings), level + 2
 
 
+def links_in_family(sets: list[np.ndarray], part: np.ndarray, settings: JoinSettings) -> Iterator[tuple[int, int]]:
+    """Pairs at the threshold that join all sets which such pairs connect; sets of two parts are compared across them only."""
+    values = np.frombuffer(b"".join(minwise(s, settings.positions) for s in sets), np.uint16).reshape(len(sets), -1)
+    size, label = np.array([len(s) for s in sets]), np.arange(len(sets))
+    across = part.min() != part.max()
+    for i in range(len(sets) - 1):
+        rest = slice(i + 1, None)
+        near = (label[rest] != label[i]) & (100 * np.minimum(size[rest], size[i]) >= settings.percent * np.maximum(size[rest], size[i]))
+        if across:
+            near &= part[rest] != part[i]
+        near = np.flatnonzero(near) + i + 1
+        for j in near[(values[near] == values[i]).sum(axis=1) >= settings.least_agreement].tolist():
+            if label[i] == label[j]:
+                continue
+            both = size[i] + size[j] - len(np.union1d(sets[i], sets[j]))
+            if 100 * both >= settings.percent * (size[i] + size[j] - both):
+                label[label == label[j]] = label[i]
+                yield i, j
+
+
 def exact_links(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     """Links (a, b) between sets of one family that reach the threshold on their full shingle sets.
 
-    Pairs already joined through others are not compared again; all others are.
+    Pairs already joined through others, or far apart by their minwise values, are not compared in full.
     """
     keys = ["family", "_low", "_high"]
     schema = StructType([StructField("a", rows.schema["id"].dataType), StructField("b", rows.schema["id"].dataType)])
@@ -218,22 +242,9 @@ def exact_links(rows: DataFrame, settings: JoinSettings) -> DataFrame:
             ids, texts, parts = (table.column(c) for c in ("id", "text", "_part"))
             out = []
             for first, end in zip(firsts[:-1], firsts[1:], strict=True):
-                count = end - first
-                sets = [shingle_set(t.as_py(), settings.shingle, hashes) for t in texts.slice(first, count)]
-                part, own = parts.slice(first, count).to_pylist(), ids.slice(first, count).to_pylist()
-                parents = list(range(count))
-                across = len(set(part)) > 1
-                for i in range(count):
-                    for j in range(i + 1, count):
-                        if across and part[i] == part[j] or (a := root(parents, i)) == (b := root(parents, j)):
-                            continue
-                        x, y = sets[i], sets[j]
-                        if 100 * min(len(x), len(y)) < settings.percent * max(len(x), len(y)):
-                            continue
-                        both = len(x) + len(y) - len(np.union1d(x, y))
-                        if 100 * both >= settings.percent * (len(x) + len(y) - both):
-                            parents[max(a, b)] = min(a, b)
-                            out.append((own[i], own[j]))
+                sets = [shingle_set(t.as_py(), settings.shingle, hashes) for t in texts.slice(first, end - first)]
+                part, own = parts.slice(first, end - first).to_numpy(), ids.slice(first, end - first).to_pylist()
+                out += [(own[i], own[j]) for i, j in links_in_family(sets, part, settings)]
             if len(hashes) > 800_000:
                 hashes.clear()
             if out:
@@ -247,7 +258,7 @@ def near_groups(df: DataFrame, settings: JoinSettings | None = None, part_shingl
 
     ``component_id`` is the smallest id reachable over links. NULL texts and texts
     without words have no shingles and link with nothing; a NULL id is never kept nor
-    linked. Repeated rows of an id belong together.
+    linked and has no component. Repeated rows of an id belong together.
     """
     settings = settings or JoinSettings()
     sketches = saved(with_sketches(df.select("doc_id", "text"), "text", settings).select("doc_id", "sketch.*"), "sketches")
@@ -261,7 +272,7 @@ def near_groups(df: DataFrame, settings: JoinSettings | None = None, part_shingl
     rows = tiled(texts, F.ceil(F.col("weight") / part_shingles), F.col("id"))
     linked = components(exact_links(rows, settings))
     groups = sets.join(linked, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id"))
-    placed = sketches.join(groups, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    placed = sketches.join(groups, same, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
     return placed.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
@@ -271,6 +282,18 @@ def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without those that share four fifths of their shingles with a document of smaller id, directly or through others."""
-    gone = near_groups(docs, JoinSettings(percent=80)).where("doc_id IS NOT NULL AND NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` of each group that shares four fifths of its shingles, directly or through others.
+
+    The row of the smallest id stays, one without an id only if no other has one. Rows are
+    told apart by a key of their own, so repeated rows leave one, and different texts under
+    one id are judged each by itself. Rows without words are in no group and all stay.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows")
+    groups = near_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), JoinSettings(percent=80))
+    groups = saved(groups.select(F.col("doc_id").alias("key"), "component_id", "kept"), "groups")
+    shared = groups.join(groups.where("NOT kept").select("component_id").distinct(), "component_id").select("key", "component_id")
+    members = saved(shared.join(rows.select("key", "row.doc_id"), "key"), "members")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = members.groupBy("component_id").agg(F.min(order)["key"].alias("first"))
+    gone = members.join(first, "component_id").where("key <> first").select("key")
+    return rows.join(gone, "key", "left_anti").select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from scan_catalog.llm.texts import TokenTable, flat_ids, held, per_text, with_text_fields
+from scan_catalog.llm.texts import TokenTable, flat_ids, free_name, held, per_text, with_text_fields
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -175,4 +175,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules, with their own columns only."""
-    return with_quality(docs, out="_quality").where("_quality.kept").drop("_quality")
+    out = free_name(docs, "quality")
+    return with_quality(docs, out=out).where(F.col(out)["kept"]).drop(out)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from scan_catalog.llm.automaton import compile_rules, parse, turned
-from scan_catalog.llm.texts import held, with_text_fields
+from scan_catalog.llm.texts import free_name, held, with_text_fields
 
 
 @dataclass(frozen=True)
@@ -181,6 +181,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
         return masked
 
-    clean = with_text_fields(docs, "text", "_masked", StructType([StructField("text", StringType())]), start)
-    clean = clean.withColumn("text", F.col("_masked.text")).drop("_masked")
+    out = free_name(docs, "masked")
+    clean = with_text_fields(docs, "text", out, StructType([StructField("text", StringType())]), start)
+    clean = clean.withColumn("text", F.col(out)["text"]).drop(out)
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean

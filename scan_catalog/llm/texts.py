@@ -93,6 +93,14 @@ def split_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), np.diff(np.searchsorted(ends, offsets))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_fields(
     df: DataFrame, text: str, out: str, fields: StructType, start: Callable[[], Callable[[list[str | None]], dict]]
 ) -> DataFrame:

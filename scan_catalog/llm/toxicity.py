@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from scan_catalog.llm.texts import with_text_fields
+from scan_catalog.llm.texts import free_name, with_text_fields
 
 #: Common English insults: a start where labels are few. Terms that labels contradict are left out.
 GENERAL_TERMS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "worthless", "pathetic", "disgusting", "clown",
@@ -296,5 +296,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents whose score is below one half, with their own columns only."""
-    scored = with_toxicity(docs, learned_model(spark, docs, tables_dir), out="_toxicity")
-    return scored.where("_toxicity.predicted = 0").drop("_toxicity")
+    out = free_name(docs, "toxicity")
+    scored = with_toxicity(docs, learned_model(spark, docs, tables_dir), out=out)
+    return scored.where(F.col(out)["predicted"] == 0).drop(out)
