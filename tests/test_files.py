@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -106,3 +107,18 @@ def test_scan_files_lists_trees_deeper_and_wider_than_one_round(spark, tmp_dir):
             out.write(b"x" * size)
     got = {r["rel_path"]: r["size"] for r in S.scan_files(spark, tmp_dir).collect()}
     assert got == expected
+
+
+def test_large_folders_are_listed_and_read_by_many_tasks(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(S, "ENTRIES_PER_TASK", 50)
+    expected = {f"f{i}/{j}": b"x" for i in range(12) for j in range(40)}
+    for rel, data in expected.items():
+        os.makedirs(os.path.dirname(f"{tmp_dir}/tree/{rel}"), exist_ok=True)
+        with open(f"{tmp_dir}/tree/{rel}", "wb") as out:
+            out.write(data)
+    listing = S.scan_files(spark, f"{tmp_dir}/tree", work_dir=f"{tmp_dir}/work", tasks=4)
+    first = spark.read.parquet(f"{tmp_dir}/work/round=0000")
+    assert first.where("not is_dir").count() < 100 and first.where("pending").count() > 8
+    content = S.scan_file_content(listing.coalesce(1), f"{tmp_dir}/tree").withColumn("task", F.spark_partition_id()).collect()
+    assert {r["rel_path"]: bytes(r["content"]) for r in content} == expected
+    assert max(Counter(r["task"] for r in content).values()) < 100
