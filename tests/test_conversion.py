@@ -7,6 +7,7 @@ import re
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 
 from scan_catalog.operators import converters as V
 from scan_catalog.operators.conversion import run_work
@@ -347,3 +348,26 @@ def test_a_file_that_cannot_be_read_is_told_from_a_missing_one(spark, tmp_dir):
     assert errors["pdf/c.pdf"] == "source content is missing"
     listed = scan_file_content(work.select("rel_path").distinct(), f"{tmp_dir}/share", with_errors=True).collect()
     assert len(listed) == 2 and all(r.content is None and r.error for r in listed)
+
+
+class TaskConverter(V.Converter):
+    """Made up for the test: its PDF tells which task has made it."""
+
+    name = "task"
+
+    def _convert(self, data, fmt, metadata):
+        return b"%%PDF %d" % TaskContext.get().partitionId()
+
+
+@pytest.mark.parametrize("job", [C.convert_to_pdf_job, C.convert_archive_job])
+def test_small_scans_in_one_part_of_the_table_are_converted_by_many_tasks(spark, tmp_dir, job):
+    archive, outputs = _tables(spark, [(f"{i}.tif", TIFF) for i in range(80)], [])
+    archive.coalesce(1).write.parquet(f"{tmp_dir}/archive")
+    files, folders = spark.read.parquet(f"{tmp_dir}/archive"), {"mirror_root": f"{tmp_dir}/mirror", "work_dir": f"{tmp_dir}/work"}
+    rows = job(files=files, outputs=outputs, converters=[TaskConverter()], **folders)
+    assert {r.status for r in rows.collect()} == {"ok"}
+    made = set()
+    for i in range(80):
+        with open(f"{tmp_dir}/mirror/pdf/{i}.pdf", "rb") as pdf:
+            made.add(pdf.read())
+    assert len(made) > 4
