@@ -371,3 +371,13 @@ def test_small_scans_in_one_part_of_the_table_are_converted_by_many_tasks(spark,
         with open(f"{tmp_dir}/mirror/pdf/{i}.pdf", "rb") as pdf:
             made.add(pdf.read())
     assert len(made) > 4
+
+
+def test_a_program_is_looked_up_once_for_many_scans(monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(V.shutil, "which", lambda name, **_: looked_up.append(name))
+    tool = V.CommandConverter("absent", ("no-such-tool-for-many-scans",))
+    for _ in range(20):
+        with pytest.raises(V.ConversionError, match="not found"):
+            tool.convert(TIFF)
+    assert len(looked_up) <= 2
