@@ -261,7 +261,8 @@ def near_groups(df: DataFrame, settings: JoinSettings | None = None, part_shingl
     family = families(sets, settings).withColumnRenamed("component_id", "family")
     weights = sets.select("id", "n_shingles").join(family, "id").groupBy("family").agg(F.sum("n_shingles").alias("weight"))
     members = family.join(weights, "family")
-    texts = df.select(F.col("doc_id").alias("id"), "text").join(members, "id")
+    # The saved ids alone are small enough to be sent to the texts more often than not, so the other texts stay where they are.
+    texts = df.select(F.col("doc_id").alias("id"), "text").join(family.select("id"), "id", "left_semi").join(members, "id")
     rows = tiled(texts, F.ceil(F.col("weight") / part_shingles), F.col("id"))
     linked = components(exact_links(rows, settings))
     groups = sets.join(linked, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id"))
@@ -288,5 +289,6 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     members = saved(shared.join(rows.select("key", "row.doc_id"), "key"), "members")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
     first = members.groupBy("component_id").agg(F.min(order)["key"].alias("first"))
-    gone = members.join(first, "component_id").where("key <> first").select("key")
+    # Saved, so that its true size decides whether the rows have to move for the join.
+    gone = saved(members.join(first, "component_id").where("key <> first").select("key"), "gone")
     return rows.join(gone, "key", "left_anti").select("row.*")

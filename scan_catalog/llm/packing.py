@@ -164,26 +164,41 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: Capacity | None = None, rows_per_task: int = 40_000) -> DataFrame:
-    """``pieces`` (a saved table with a ``length`` column) with the sequence and offset of each row.
+def pack_pieces(
+    pieces: DataFrame, capacity: Capacity | None = None, rows_per_task: int = 40_000, tasks: int | None = None, most_bytes: int = 2**27
+) -> DataFrame:
+    """``pieces`` (rows with a ``length`` column) with the sequence and offset of each row.
 
-    Rows are dealt round-robin to tasks of about ``rows_per_task``; each packs its own
-    share, which costs at most a few part-filled sequences a task.
+    Rows are dealt round-robin to ``tasks``, by default as many as give each about
+    ``rows_per_task``, for which ``pieces`` should be a saved table. Each packs its own
+    share, in turns of about ``most_bytes`` if the rows are large, which costs at most a
+    few part-filled sequences a turn.
     """
     capacity = capacity or Capacity()
-    tasks = max(1, -(-pieces.count() // rows_per_task))
+    tasks = tasks or max(1, -(-pieces.count() // rows_per_task))
     schema = StructType([*pieces.schema.fields, *PLACE_FIELDS])
     column = pieces.columns.index("length")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = list(batches)
-        if not own:
-            return
-        table = pa.Table.from_batches(own)
-        sequence, offset = best_fit(table.column(column).to_numpy(), capacity)
-        sequence += TaskContext.get().partitionId() << 33
-        table = table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
-        yield from table.to_batches()
+        following = TaskContext.get().partitionId() << 33
+
+        def packed(own: list[pa.RecordBatch]) -> pa.Table:
+            nonlocal following
+            table = pa.Table.from_batches(own)
+            sequence, offset = best_fit(table.column(column).to_numpy(), capacity)
+            sequence += following
+            following = int(sequence.max(initial=following - 1)) + 1
+            return table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+        own, size = [], 0
+        for batch in batches:
+            own.append(batch)
+            size += batch.nbytes
+            if size >= most_bytes:
+                yield from packed(own).to_batches()
+                own, size = [], 0
+        if own:
+            yield from packed(own).to_batches()
 
     return pieces.repartition(tasks).mapInArrow(run, schema)
 
@@ -197,12 +212,12 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def pack_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Like ``pack_documents``, with the token ids of each piece in ``ids``: the training data itself.
 
-    Only keys and lengths are packed; the ids stay in the saved pieces until their places are known.
+    The pieces move once, with their ids, to the tasks that pack them. How many tasks there
+    are follows the number of documents and of characters, of which a piece has some 16,000.
     """
-    cut = cut_documents(docs.select("doc_id", "text"), with_ids=True)
-    pieces = saved(cut.withColumn("_key", F.monotonically_increasing_id()), "pieces")
-    places = saved(pack_pieces(pieces.select("_key", "length")).drop("length"), "places")
-    return pieces.join(places, "_key").drop("_key")
+    rows, characters = docs.select(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    tasks = 1 + (rows + characters // 16_000) // 40_000
+    return pack_pieces(cut_documents(docs.select("doc_id", "text"), with_ids=True), tasks=tasks)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
