@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 2_000_000
+WORDS_PER_CALL = 20_000
 _held: dict = {}
 
 
@@ -142,16 +143,13 @@ class TokenTable(dict):
 
     ``encode`` maps a list of new words to what ``flat_ids`` returns. Texts repeat most
     words, so a tokeniser sees each word once until the table holds ``limit``
-    words; it is then emptied before the next slice, which bounds its memory.
+    words. Before the next slice it then forgets all but the quarter it met first,
+    among which are most of the frequent ones. This bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 800_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 200_000):
         super().__init__()
         self.encode, self.limit = encode, limit
-        self.empty()
-
-    def empty(self) -> None:
-        self.clear()
         self.new: list[bytes] = []
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.flat, self.used = np.zeros(1 << 16, np.int32), 0
@@ -167,9 +165,11 @@ class TokenTable(dict):
     def _encode_new(self) -> None:
         gc.disable()  # the many small lists made here hold no cycles, and looking for some takes a third of the time
         try:
-            flat, lengths = self.encode(self.new)
+            # A tokeniser notes much about each token until it returns, so it gets some words at a time.
+            made = [self.encode(self.new[i : i + WORDS_PER_CALL]) for i in range(0, len(self.new), WORDS_PER_CALL)]
         finally:
             gc.enable()
+        flat, lengths = map(np.concatenate, zip(*made, strict=True))
         total = len(flat)
         if self.used + total > len(self.flat):
             self.flat = np.concatenate([self.flat[: self.used], np.zeros(max(total, self.used) + (1 << 16), np.int32)])
@@ -192,7 +192,12 @@ class TokenTable(dict):
     def rest(self) -> None:
         """Called between slices, when no numbers are in use."""
         if len(self) > self.limit:
-            self.empty()
+            first = dict(islice(self.items(), self.limit // 4))
+            self.clear()
+            self.update(first)
+            self.starts, self.lengths = self.starts[: len(first)].copy(), self.lengths[: len(first)].copy()
+            self.used = int(self.lengths.sum())
+            self.flat = self.flat[: self.used].copy()
 
 
 def per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from scan_catalog.llm import token_files
-from scan_catalog.llm.texts import per_text, split_parts
+from scan_catalog.llm.texts import WORDS_PER_CALL, TokenTable, flat_ids, per_text, split_parts
 
 ODD_TEXTS = [None, "", " ", "a  b", "a   b ", "a \n b", " a ", "é  漢字 “hi”   z", "a\x1c b", "don't <|endoftext|> stop", "x" * 50_000, "a\x85 \x85b"]
 
@@ -95,3 +95,21 @@ def test_an_empty_table_gives_no_files(spark, tmp_dir):
     files = token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{tmp_dir}/ids")
     assert files.count() == 0
     assert token_files.read_token_digests(files, f"{tmp_dir}/ids").count() == 0
+
+
+def test_a_table_of_words_forgets_the_latest_ones_and_encodes_some_at_a_time():
+    calls = []
+
+    def encode(words):
+        calls.append(len(words))
+        return flat_ids([[int(w)] * (int(w) % 3) for w in words])
+
+    table = TokenTable(encode, limit=1000)
+    numbered = [str(i).encode() for i in range(WORDS_PER_CALL + 5)]
+    for words in (numbered, numbered[:250], numbered[240:260] + numbered[:5]):
+        ids, lengths = table.tokens(table.numbers(words))
+        assert ids.tolist() == [int(w) for w in words for _ in range(int(w) % 3)]
+        assert lengths.tolist() == [int(w) % 3 for w in words]
+        table.rest()
+        assert len(table) <= 1000 and len(table.flat) <= WORDS_PER_CALL * 4
+    assert calls == [WORDS_PER_CALL, 5, 10]  # the first 250 words are still known
