@@ -12,20 +12,23 @@ from pyspark.sql import functions as F
 
 from scan_catalog.functions import text_key
 from scan_catalog.operators.catalog import CATALOG_COLUMNS, staging_by_key
+from scan_catalog.sources.storage import save
 
 _SIDES = ("old", "new")
 
 
-def moved_files(old_walk: DataFrame, new_walk: DataFrame) -> DataFrame:
+def moved_files(old_walk: DataFrame, new_walk: DataFrame, checked: bool = False, work_dir: str | None = None) -> DataFrame:
     """``old_name, new_name, new_file_name, same_name`` of every file that has another path in the new walk.
 
-    Path keys must be unique within a walk; the query fails otherwise. Files whose time,
-    length or name is NULL agree with none. Both walks are joined once.
+    Path keys must be unique within a walk; the query fails otherwise. ``checked`` says that
+    ``check_unique_staging`` has passed both walks. Files whose time, length or name is NULL
+    agree with none. With ``work_dir``, a new folder, the files that have no equal path are
+    saved there once; otherwise both walks are joined for each of the two ways to pair.
     """
     columns = ("full_name", "file_name", "last_write_time", "length")
 
     def side(walk: DataFrame, name: str) -> DataFrame:
-        keyed = staging_by_key(walk, "length")
+        keyed = staging_by_key(walk, "length", checked=checked)
         return keyed.select("__key", F.struct(*columns).alias(name))
 
     both = side(old_walk, "old").join(side(new_walk, "new"), "__key", "full_outer")
@@ -36,6 +39,8 @@ def moved_files(old_walk: DataFrame, new_walk: DataFrame) -> DataFrame:
         F.lower(file["file_name"]).alias("name"), file["last_write_time"].alias("time"), file["length"].alias("length")
     )
     by_name = alike.agg(*[x for s in _SIDES for x in (F.count(s).alias(f"n_{s}"), F.max(s).alias(s))])
+    if work_dir:
+        by_name = save(by_name, work_dir)
     single: Column = (F.col("n_old") == 1) & (F.col("n_new") == 1)
     same_name = single & F.col("name").isNotNull()
     rest = by_name.where(~same_name).groupBy("time", "length")
@@ -61,7 +66,8 @@ def repath_catalog(catalog: DataFrame, moves: DataFrame) -> DataFrame:
     named = catalog.where(F.col("image").isNotNull()).join(targets, text_key("image") == F.col("__moved"), "left")
     moved = F.col("__moved").isNotNull()
     repathed = named.select(
-        F.coalesce("new_name", "image").alias("image"),
+        # Never NULL, which the last value tells the planner: looking for rows without a path then skips this join.
+        F.coalesce("new_name", "image", F.lit("")).alias("image"),
         F.when(moved, F.col("new_file_name")).otherwise(F.col("file_name")).alias("file_name"),
         "date_modified",
         "document_name",

@@ -106,7 +106,8 @@ def sync_moved_files(spark: SparkSession, catalog: DataFrame, old_walk: DataFram
     """
     for walk in (old_walk, new_walk):
         C.check_unique_staging(walk)
-    moves = save(moved_files(old_walk, new_walk), os.path.join(store_root, "moves", os.path.basename(fresh_dir(spark, "run"))))
-    merged = C.merge_catalog(repath_catalog(catalog, moves), new_walk, carried=("moved_from",))
+    moves = moved_files(old_walk, new_walk, checked=True, work_dir=fresh_dir(spark, "files-apart"))
+    moves = save(moves, os.path.join(store_root, "moves", os.path.basename(fresh_dir(spark, "run"))))
+    merged = C.merge_catalog(repath_catalog(catalog, moves), new_walk, carried=("moved_from",), checked=True)
     versions = VersionedTable(spark, os.path.join(store_root, "catalog"))
     return versions.read(versions.write(merged))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from scan_catalog.operators import catalog as C
 from scan_catalog.operators.moves import moved_files, repath_catalog
 from scan_catalog.plans import history
 from scan_catalog.sources.tables import SCHEMAS
@@ -119,3 +120,13 @@ def test_moved_images_keep_their_documents(spark, tmp_dir):
 def test_a_catalog_without_moves_stays_as_it_is(spark, catalog):
     same = walk(spark, ("S:\\1.tif", 0, 1))
     assert_same_rows(repath_catalog(catalog, moved_files(same, same)).drop("moved_from").collect(), catalog.collect())
+
+
+def test_a_checked_sync_joins_the_catalog_twice_and_groups_no_walk(spark):
+    catalog = spark.createDataFrame([("S:\\a\\1.tif", "1.tif", None, "CS 1"), (None, "lost.tif", None, None)], SCHEMAS["image_catalog"])
+    old, new = walk(spark, *OLD), walk(spark, *NEW, day=1)
+    repathed = repath_catalog(catalog, moved_files(old, new).localCheckpoint())
+    merged = C.merge_catalog(repathed, new, carried=("moved_from",), checked=True)
+    assert_same_rows(merged.collect(), C.merge_catalog(repathed, new, carried=("moved_from",)).collect())
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2 and "Aggregate" not in plan
