@@ -122,3 +122,13 @@ def test_large_folders_are_listed_and_read_by_many_tasks(spark, tmp_dir, monkeyp
     content = S.scan_file_content(listing.coalesce(1), f"{tmp_dir}/tree").withColumn("task", F.spark_partition_id()).collect()
     assert {r["rel_path"]: bytes(r["content"]) for r in content} == expected
     assert max(Counter(r["task"] for r in content).values()) < 100
+
+
+def test_an_unread_tree_is_written_in_place_and_cut_off_files_are_replaced(spark, tmp_dir):
+    rows = spark.createDataFrame([("a/1.pdf", bytearray(b"whole")), ("a/2.pdf", bytearray(b"")), ("b/3.pdf", None)], S.CONTENT_SCHEMA)
+    os.makedirs(f"{tmp_dir}/t/a")
+    with open(f"{tmp_dir}/t/a/1.pdf", "wb") as cut_off:
+        cut_off.write(b"wh")
+    status = {r.rel_path: r.status for r in write_file_tree(rows, f"{tmp_dir}/t", unread=True).collect()}
+    assert status == {"a/1.pdf": "ok", "a/2.pdf": "ok", "b/3.pdf": "failed"}
+    assert {r.rel_path: r.size for r in S.scan_files(spark, f"{tmp_dir}/t").collect()} == {"a/1.pdf": 5, "a/2.pdf": 0}
