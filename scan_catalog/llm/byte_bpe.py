@@ -168,7 +168,7 @@ class ByteBpe:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in order, and the number of ids of each text."""
         parts, codes, counts = split_parts(pa.array(texts, pa.large_string()))
-        ids, sizes = self.table.tokens(self.table.numbers(parts.to_pylist())[codes])
+        ids, sizes = self.table.tokens(self.table.numbers(parts)[codes])
         self.table.rest()
         return ids, per_text(sizes, counts)
 

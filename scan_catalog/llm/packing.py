@@ -105,7 +105,7 @@ def cut_documents(
         for batch in batches:
             for part in slices(batch, 0):
                 words, codes, counts = split_parts(part.column(0))
-                tokens, sizes = table.tokens(table.numbers(words.to_pylist())[codes])
+                tokens, sizes = table.tokens(table.numbers(words)[codes])
                 table.rest()
                 lengths = per_text(sizes, counts) + 1
                 ids = np.insert(tokens, np.cumsum(lengths - 1), END_OF_DOCUMENT).astype("<u4")

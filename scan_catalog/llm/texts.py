@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterator
-from itertools import chain, islice
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -143,15 +143,15 @@ class TokenTable(dict):
 
     ``encode`` maps a list of new words to what ``flat_ids`` returns. Texts repeat most
     words, so a tokeniser sees each word once until the table holds ``limit``
-    words. Before the next slice it then forgets all but the quarter it met first,
-    among which are most of the frequent ones. This bounds its memory.
+    words. Before the next slice it then forgets all but a quarter: the words that
+    most slices had, and of equal ones those it met first. This bounds its memory.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 200_000):
         super().__init__()
         self.encode, self.limit = encode, limit
         self.new: list[bytes] = []
-        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.starts, self.lengths, self.asked = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.flat, self.used = np.zeros(1 << 16, np.int32), 0
 
     def __missing__(self, word: bytes) -> int:
@@ -159,8 +159,13 @@ class TokenTable(dict):
         self.new.append(word)
         return number
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+    def numbers(self, words: list[bytes] | pa.Array) -> np.ndarray:
+        if isinstance(words, pa.Array):
+            words = words.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        self.asked = np.concatenate([self.asked, np.zeros(len(self) - len(self.asked), np.int64)])
+        self.asked[numbers] += 1
+        return numbers
 
     def _encode_new(self) -> None:
         gc.disable()  # the many small lists made here hold no cycles, and looking for some takes a third of the time
@@ -192,12 +197,15 @@ class TokenTable(dict):
     def rest(self) -> None:
         """Called between slices, when no numbers are in use."""
         if len(self) > self.limit:
-            first = dict(islice(self.items(), self.limit // 4))
+            kept = np.sort(np.argsort(-self.asked, kind="stable")[: self.limit // 4])
+            self.flat, lengths = self.tokens(kept)
+            is_kept = np.zeros(len(self), bool)
+            is_kept[kept] = True
+            words = list(compress(self, is_kept.tolist()))
             self.clear()
-            self.update(first)
-            self.starts, self.lengths = self.starts[: len(first)].copy(), self.lengths[: len(first)].copy()
-            self.used = int(self.lengths.sum())
-            self.flat = self.flat[: self.used].copy()
+            self.update(zip(words, range(len(words)), strict=True))
+            self.starts, self.lengths, self.asked = np.cumsum(lengths) - lengths, lengths, self.asked[kept]
+            self.used = len(self.flat)
 
 
 def per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import compress
 from typing import BinaryIO
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scan_catalog.llm.storage import saved, shared_path
-from scan_catalog.llm.texts import TokenTable, flat_ids, held, per_text, slices, split_parts
+from scan_catalog.llm.texts import AFTER_CUT, TokenTable, flat_ids, held, per_text, slices, split_parts
 from scan_catalog.sources.tree import resolve
 
 MAGIC = b"PFORIDS1"
@@ -172,21 +173,27 @@ def load_byte_tokenizer(path: str) -> TokenTable:
         n_bytes[number] = len(token)
 
     def encode(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Parts that start with a space go in one call; the bytes of each token tell where a part ends."""
-        texts = [p.decode() for p in parts]
+        """All parts but white space go in one call; the bytes of each token tell where a part ends.
+
+        Each starts with one space or gets a line end in front, whose token is dropped again,
+        so that nothing joins it to the part before.
+        """
         spaced = np.fromiter((p[:1] == b" " and len(p) > 1 for p in parts), bool, len(parts))
-        joined = [t for t, s in zip(texts, spaced, strict=True) if s]
-        others = [e.ids for e in tokenizer.encode_batch_fast([t for t, s in zip(texts, spaced, strict=True) if not s], add_special_tokens=False)]
-        flat, lengths = flat_ids(others)
-        if not joined:
+        begins = np.frombuffer(b"".join([p[:1] for p in parts]), np.uint8)
+        joined = spaced | AFTER_CUT[begins]
+        others = [p.decode() for p in compress(parts, ~joined)]
+        flat, lengths = flat_ids([e.ids for e in tokenizer.encode_batch_fast(others, add_special_tokens=False)])
+        if not joined.any():
             return flat, lengths
-        ids = np.array(tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, np.int32)
-        ends = np.cumsum([len(p) for p, s in zip(parts, spaced, strict=True) if s])
+        marked = [p if p[:1] == b" " else b"\n" + p for p in compress(parts, joined)]
+        ids = np.array(tokenizer.encode_batch_fast([b"".join(marked).decode()], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.searchsorted(np.cumsum(n_bytes[ids]), np.cumsum(list(map(len, marked)))) + 1
+        added = ~spaced[joined]
         sizes = np.empty(len(parts), np.int64)
-        sizes[spaced], sizes[~spaced] = np.diff(np.searchsorted(np.cumsum(n_bytes[ids]), ends) + 1, prepend=0), lengths
-        of_spaced = np.repeat(spaced, sizes)
-        out = np.empty(len(of_spaced), np.int32)
-        out[of_spaced], out[~of_spaced] = ids, flat
+        sizes[joined], sizes[~joined] = np.diff(ends, prepend=0) - added, lengths
+        of_joined = np.repeat(joined, sizes)
+        out = np.empty(len(of_joined), np.int32)
+        out[of_joined], out[~of_joined] = np.delete(ids, np.concatenate([[0], ends[:-1]])[added]), flat
         return out, sizes
 
     return TokenTable(encode)
@@ -213,7 +220,7 @@ def write_token_files(docs: DataFrame, folder: str, text: str = "text", key: str
                     filesystem.create_dir(base, recursive=True)
                     writer = TokenFileWriter(filesystem.open_output_stream(f"{base}/{name}"))
                 words, codes, counts = split_parts(rows.column(1))
-                ids, sizes = table.tokens(table.numbers(words.to_pylist())[codes])
+                ids, sizes = table.tokens(table.numbers(words)[codes])
                 table.rest()
                 lengths = per_text(sizes, counts)
                 ids = np.insert(ids, np.cumsum(lengths), END_OF_DOCUMENT)

@@ -113,3 +113,19 @@ def test_a_table_of_words_forgets_the_latest_ones_and_encodes_some_at_a_time():
         table.rest()
         assert len(table) <= 1000 and len(table.flat) <= WORDS_PER_CALL * 4
     assert calls == [WORDS_PER_CALL, 5, 10]  # the first 250 words are still known
+
+
+def test_a_table_of_words_keeps_those_that_most_slices_had():
+    calls = []
+
+    def encode(words):
+        calls.append(list(words))
+        return flat_ids([[int(w)] for w in words])
+
+    table = TokenTable(encode, limit=8)
+    for words in ([b"1", b"2", b"3", b"4", b"5"], [b"5", b"4", b"6", b"7", b"8", b"9"]):
+        table.tokens(table.numbers(words))
+        table.rest()
+    ids, lengths = table.tokens(table.numbers(pa.array([b"1", b"5", b"4"], pa.large_binary())))
+    assert ids.tolist() == [1, 5, 4] and lengths.tolist() == [1, 1, 1]
+    assert calls[2:] == [[b"1"]]
